@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import (
     add_year_month,
     clean_strings,
     drop_test_orders,
+    is_test_order,
     required_columns,
     standard_columns,
     valid_date_filter,
@@ -48,6 +49,8 @@ from orderlake.sources.workbooks import (
 
 BRONZE_COLUMNS = (SOURCE, DATE, ORDER_ID, STATUS, REASON, SOURCE_FILE, "Year", "Month")
 SILVER_COLUMNS = (DATE, SOURCE, ORDER_ID, STATUS, STATUS_NORMALIZED, REASON, "Year", "Month")
+# Exact origin of a bronze row: workbook path, row number, file version and sheet.
+LINEAGE = (SOURCE_PATH, ROW_NO, "_file_id", "_sheet")
 
 
 def select_sources(files: DataFrame, sources: Sequence[str] | None) -> DataFrame:
@@ -105,11 +108,13 @@ def bronze_rows(
         *[extras[h].alias(h) for h in EXTRA_HEADERS],
         F.col("path").alias(SOURCE_PATH),
         F.col("row_no").alias(ROW_NO),
+        F.col("file_id").alias("_file_id"),
+        F.col("sheet").alias("_sheet"),
     )
     out = add_year_month(out)
     if not keep_undated:
         out = out.where(F.col(DATE).isNotNull())
-    return out.select(*BRONZE_COLUMNS, *EXTRA_HEADERS, SOURCE_PATH, ROW_NO)
+    return out.select(*BRONZE_COLUMNS, *EXTRA_HEADERS, *LINEAGE)
 
 
 def silver_rows(
@@ -137,8 +142,9 @@ def silver_rows(
         df = df.withColumn(STATUS_NORMALIZED, normalize_status(F.col(STATUS), "no_trim"))
     df = valid_date_filter(df)
     df = drop_test_orders(df, lake.profile_of(F.col(SOURCE)))
-    lineage = [c for c in (SOURCE_PATH, ROW_NO) if keep_lineage and c in df.columns]
-    return standard_columns(df).select("*", *lineage)
+    std = standard_columns(df)
+    lineage = [c for c in LINEAGE if keep_lineage and c in df.columns]
+    return df.select(*std.columns, *lineage) if lineage else std
 
 
 def gold_rows(silver: DataFrame) -> DataFrame:
@@ -150,3 +156,17 @@ def orders(lake: RawLake, sources: Sequence[str] | None = None, keep_lineage: bo
     """The gold orders computed straight from the raw tables as one lazy plan."""
     silver = silver_rows(lake, bronze_rows(lake, sources), keep_lineage=keep_lineage)
     return gold_rows(silver) if not keep_lineage else silver
+
+
+def reject_reason(lake: RawLake) -> Column:
+    """Why the layers drop a bronze row: 'no_date' (no usable date, blank rows
+    included), else 'test_order' (marketplace rule); null when the row is kept."""
+    marketplace = F.coalesce(lake.profile_of(F.col(SOURCE)) == "marketplace", F.lit(False))
+    return F.when(F.col(DATE).isNull() | F.col("Year").isNull(), F.lit("no_date")).when(
+        marketplace & is_test_order(F.col(ORDER_ID)), F.lit("test_order")
+    )
+
+
+def silver_test_rejects(lake: RawLake, bronze: DataFrame) -> DataFrame:
+    """Stored bronze rows that silver drops, with the reason, kept beside silver."""
+    return bronze.withColumn("reason", reject_reason(lake)).where(F.col("reason").isNotNull())
