@@ -21,6 +21,15 @@ from orderlake.settings import MONTH, SOURCE, YEAR
 DEFAULT_KEYS = (YEAR, MONTH)
 
 
+def observed_rows(obs: Observation, written: DataFrame) -> int:
+    """Rows counted by an observation during a write. When Spark proves the input empty
+    it skips the observed node and no metrics arrive; a plain count answers then."""
+    try:
+        return int(obs.get.get("rows", 0))
+    except Exception:
+        return written.count()
+
+
 def _clustered(df: DataFrame, keys: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
     out = df.hint("rebalance", *keys)
     return out.sortWithinPartitions(*keys, *sort_by) if sort_by else out
@@ -46,7 +55,7 @@ def partitioned_parquet_write(
         .partitionBy(*keys)
         .parquet(path)
     )
-    return int(obs.get.get("rows", 0))
+    return observed_rows(obs, rows)
 
 
 def timestamp_text(col: str) -> F.Column:
@@ -80,14 +89,14 @@ def partitioned_csv_write(df: DataFrame, path: str, keys: Sequence[str] = DEFAUL
     if not all(k in df.columns for k in keys):
         out = _csv_ready(df).observe(obs, F.count(F.lit(1)).alias("rows"))
         _csv(out.write.mode("overwrite")).csv(path)
-        return int(obs.get.get("rows", 0))
+        return observed_rows(obs, df)
     rows = _csv_ready(df.dropna(subset=keys)).observe(obs, F.count(F.lit(1)).alias("rows"))
     _csv(
         _clustered(rows, keys).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
     ).csv(path)
-    return int(obs.get.get("rows", 0))
+    return observed_rows(obs, df.dropna(subset=keys))
 
 
 def flat_write(df: DataFrame, path: str, fmt: str = "parquet") -> None:

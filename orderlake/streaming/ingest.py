@@ -43,9 +43,17 @@ WORKBOOK_SCHEMA = (
     "magic string, sheet_names array<string>, header array<string>"
 )
 VERSION_FIELDS = [c.split()[0] for c in WORKBOOK_SCHEMA.split(", ")]
-ROWS_SCHEMA = (
-    "path string, Date timestamp_ntz, Source string, Order_ID string, Status string, "
-    "Status_Normalized string, Reason_cancelled string, Year int, Month int"
+COUNT_COLUMNS = ("total_orders", "delivered", "cancelled", "returned", "failed")
+ARRIVALS_SCHEMA = WORKBOOK_SCHEMA + ", error string, batch_id int"
+ROWS_TABLE_SCHEMA = (
+    "path string, file_id bigint, Date timestamp_ntz, Source string, Order_ID string, "
+    "Status string, Status_Normalized string, Reason_cancelled string, Year int, Month int, "
+    "batch_id int"
+)
+CONTRIB_SCHEMA = (
+    "path string, file_id bigint, Source string, Year int, Month int, "
+    + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS)
+    + ", batch_id int"
 )
 # A batch's file ids are pushed to the row scan as a literal IN list up to this many.
 MAX_PUSHED_IDS = 50_000
@@ -74,10 +82,17 @@ class WorkbookIngest:
     def metrics_path(self) -> str:
         return f"{self.root}/metrics"
 
+    @staticmethod
+    def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+        """A stored table with its declared schema; empty before its first write."""
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
+
     def _earlier_arrivals(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         if not path_exists(spark, self.arrivals_path):
             return None
-        return spark.read.parquet(self.arrivals_path).where(F.col("batch_id") < batch_id)
+        return self._read(spark, self.arrivals_path, ARRIVALS_SCHEMA).where(F.col("batch_id") < batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -133,26 +148,25 @@ class WorkbookIngest:
 
     def current_versions(self, spark: SparkSession) -> DataFrame:
         """Latest arrived version of each path, with the batch that brought it."""
-        arrivals = spark.read.parquet(self.arrivals_path)
+        arrivals = self._read(spark, self.arrivals_path, ARRIVALS_SCHEMA)
         first_batch = arrivals.groupBy("file_id").agg(F.min("batch_id").alias("batch_id"))
         latest = current_versions(arrivals.drop("error", "batch_id")).select("path", "file_id")
         return latest.join(first_batch, "file_id")
 
     def current_rows(self, spark: SparkSession) -> DataFrame:
         """The live silver rows: those of each path's latest version, with the path."""
-        if not path_exists(spark, self.rows_path):
-            return spark.createDataFrame([], ROWS_SCHEMA)
-        rows = spark.read.parquet(self.rows_path)
+        rows = self._read(spark, self.rows_path, ROWS_TABLE_SCHEMA)
         live = rows.join(self.current_versions(spark), ["path", "file_id", "batch_id"], "left_semi")
         return live.select("path", *SILVER_COLUMNS)
 
     def current_metrics(self, spark: SparkSession) -> DataFrame:
         """Monthly per-source counts and rates of the live versions, summed from the
         per-version partial counts (no pass over the rows)."""
-        contrib = spark.read.parquet(self.contrib_path)
+        contrib = self._read(spark, self.contrib_path, CONTRIB_SCHEMA)
         live = contrib.join(self.current_versions(spark), ["path", "file_id", "batch_id"], "left_semi")
-        counts = ["total_orders", "delivered", "cancelled", "returned", "failed"]
-        summed = live.groupBy(SOURCE, YEAR, MONTH).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+        summed = live.groupBy(SOURCE, YEAR, MONTH).agg(
+            *[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS]
+        )
         return status_rates(summed.where(F.col("total_orders") > 0))
 
 
