@@ -30,6 +30,7 @@ from orderlake.settings import (
     EXTRA_HEADERS,
     ORDER_ID,
     REASON,
+    ROLE_COLUMNS,
     ROW_NO,
     SOURCE,
     SOURCE_FILE,
@@ -80,6 +81,7 @@ def bronze_rows(
     sources: Sequence[str] | None = None,
     keep_undated: bool = False,
     strict: bool = False,
+    extras: Sequence[str] = EXTRA_HEADERS,
 ) -> DataFrame:
     """Bronze rows of the current workbooks of every source folder (or the named ones).
 
@@ -88,16 +90,20 @@ def bronze_rows(
     from Date; `_source_file` is the base name and `_source_path`, `_row_no` the exact
     lineage. Undated rows never reach storage unless `keep_undated`. With `strict`, an
     unreadable selected workbook fails the run, naming the files; otherwise bad files
-    are skipped (the tolerant scan reports them).
+    are skipped (the tolerant scan reports them). `extras` names the extra header
+    columns to carry; only their cells are read, since de-duplicating repeated
+    deliveries hashes every cell that is carried.
     """
     if strict:
         bad = unreadable_files(lake, sources)
         if bad:
             raise ValueError("unreadable workbooks: " + ", ".join(bad))
     files = select_sources(layered_files(lake), sources)
-    rows = with_text_formats(lake, sheet_rows_of(lake, files), files)
+    cells = ["date_text", "date_serial", "order_ref", "status", "reason"]
+    cells += [ROLE_COLUMNS[h] for h in extras]
+    rows = with_text_formats(lake, sheet_rows_of(lake, files, cells=cells), files)
     fields = canonical_fields(rename=True, date=date_timestamp())
-    extras = extra_fields()
+    extra = extra_fields(extras)
     out = rows.select(
         F.col(SOURCE),
         fields[DATE].alias(DATE),
@@ -105,7 +111,7 @@ def bronze_rows(
         fields[STATUS].alias(STATUS),
         fields[REASON].alias(REASON),
         F.col("name").alias(SOURCE_FILE),
-        *[extras[h].alias(h) for h in EXTRA_HEADERS],
+        *[extra[h].alias(h) for h in extras],
         F.col("path").alias(SOURCE_PATH),
         F.col("row_no").alias(ROW_NO),
         F.col("file_id").alias("_file_id"),
@@ -114,7 +120,7 @@ def bronze_rows(
     out = add_year_month(out)
     if not keep_undated:
         out = out.where(F.col(DATE).isNotNull())
-    return out.select(*BRONZE_COLUMNS, *EXTRA_HEADERS, *LINEAGE)
+    return out.select(*BRONZE_COLUMNS, *extras, *LINEAGE)
 
 
 def silver_rows(
@@ -152,9 +158,15 @@ def gold_rows(silver: DataFrame) -> DataFrame:
     return standard_columns(required_columns(silver))
 
 
-def orders(lake: RawLake, sources: Sequence[str] | None = None, keep_lineage: bool = False) -> DataFrame:
-    """The gold orders computed straight from the raw tables as one lazy plan."""
-    silver = silver_rows(lake, bronze_rows(lake, sources), keep_lineage=keep_lineage)
+def orders(
+    lake: RawLake,
+    sources: Sequence[str] | None = None,
+    keep_lineage: bool = False,
+    extras: Sequence[str] = (),
+) -> DataFrame:
+    """The gold orders computed straight from the raw tables as one lazy plan, with the
+    named extra columns (none by default)."""
+    silver = silver_rows(lake, bronze_rows(lake, sources, extras=extras), keep_lineage=keep_lineage)
     return gold_rows(silver) if not keep_lineage else silver
 
 

@@ -19,9 +19,9 @@ from orderlake.sources.raw import RawLake
 from orderlake.sources.scan import excel_scan, folder_source_scan
 
 
-def gold_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The gold orders of a raw lake, computed lazily."""
-    return layers.orders(RawLake.read(spark, raw_dir))
+def gold_orders(spark: SparkSession, raw_dir: str, extras: tuple[str, ...] = ()) -> DataFrame:
+    """The gold orders of a raw lake, computed lazily, with the named extra columns."""
+    return layers.orders(RawLake.read(spark, raw_dir), extras=extras)
 
 
 def metric_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def period_calendar(spark: SparkSession, raw_dir: str, source: str | None = None
 
 def order_value_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Gross, delivered and refunded order value per source-month."""
-    return metrics.order_value_by_month(gold_orders(spark, raw_dir))
+    return metrics.order_value_by_month(gold_orders(spark, raw_dir, ("Amount",)))
 
 
 def approx_distinct_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def approx_distinct_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def amount_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of order value per source."""
-    return metrics.amount_quantiles(gold_orders(spark, raw_dir))
+    return metrics.amount_quantiles(gold_orders(spark, raw_dir, ("Amount",)))
 
 
 def duplicate_order_report(spark: SparkSession, raw_dir: str) -> DataFrame:

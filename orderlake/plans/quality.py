@@ -18,7 +18,7 @@ def layer_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows per source in bronze (before undated rows are dropped) and silver, and the
     gold total, from one pass over the bronze rows."""
     lake = RawLake.read(spark, raw_dir)
-    bronze = layers.bronze_rows(lake, keep_undated=True)
+    bronze = layers.bronze_rows(lake, keep_undated=True, extras=())
     kept = layers.reject_reason(lake).isNull()
     per_source = bronze.groupBy(SOURCE).agg(
         F.count(F.lit(1)).alias("bronze"), F.count_if(kept).alias("silver")
@@ -45,7 +45,7 @@ def layer_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 def silver_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every decoded row of the source folders that bronze or silver drops, and why."""
     lake = RawLake.read(spark, raw_dir)
-    bronze = layers.bronze_rows(lake, keep_undated=True)
+    bronze = layers.bronze_rows(lake, keep_undated=True, extras=())
     reason = layers.reject_reason(lake)
     return bronze.where(reason.isNotNull()).select(
         F.col("_file_id").alias("file_id"), F.col("_sheet").alias("sheet"),
