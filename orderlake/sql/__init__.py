@@ -11,7 +11,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """Complete DuckDB statement for one query: the gold-orders CTE plus its SELECT."""
     body = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
     if body.lstrip().upper().startswith("WITH") or "-- standalone" in body:
