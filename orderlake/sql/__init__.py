@@ -14,9 +14,10 @@ _HERE = Path(__file__).parent
 def duckdb_sql(name: str) -> str:
     """Complete DuckDB statement for one query: the gold-orders CTE plus its SELECT."""
     body = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
-    if body.lstrip().upper().startswith("WITH") or "-- standalone" in body:
-        return body
-    return (_HERE / "gold_orders.sql").read_text(encoding="utf-8") + body
+    lines = [ln for ln in body.splitlines() if not ln.lstrip().startswith("--")]
+    gold = (_HERE / "gold_orders.sql").read_text(encoding="utf-8")
+    # A statement starting with ',' adds CTEs after the gold orders.
+    return gold + "\n".join(lines) if lines and lines[0].lstrip().startswith(",") else gold + body
 
 
 def available() -> list[str]:
