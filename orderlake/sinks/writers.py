@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
@@ -58,7 +58,7 @@ def partitioned_parquet_write(
     return observed_rows(obs, rows)
 
 
-def timestamp_text(col: str) -> F.Column:
+def timestamp_text(col: str) -> Column:
     """'yyyy-MM-dd HH:mm:ss' with the fraction (trailing zeros removed) only when non-zero."""
     c = F.col(col)
     micros = F.unix_micros(c.cast("timestamp")) % 1_000_000
