@@ -128,11 +128,17 @@ def loaded_files(lake: RawLake, manifest: DataFrame) -> DataFrame:
     return catalog(lake).join(ok, "path", "left_semi")
 
 
+MAX_NAMED_FAILURES = 1_000
+
+
 def require_some_loaded(manifest: DataFrame) -> None:
-    """Fail, naming every file and its error, when no listed file loads."""
+    """Fail, naming the files and their errors, when no listed file loads (at most the
+    first thousand paths are named, so a huge listing never comes to the driver)."""
     if manifest.where(F.col("error").isNull()).limit(1).count() == 0:
-        bad = [f"{r.path}: {r.error}" for r in manifest.select("path", "error").collect()]
-        raise ValueError("no workbook could be loaded: " + "; ".join(bad))
+        rows = manifest.select("path", "error").orderBy("path").limit(MAX_NAMED_FAILURES + 1).collect()
+        named = [f"{r.path}: {r.error}" for r in rows[:MAX_NAMED_FAILURES]]
+        more = " (and more)" if len(rows) > MAX_NAMED_FAILURES else ""
+        raise ValueError("no workbook could be loaded: " + "; ".join(named) + more)
 
 
 def folder_source_scan(lake: RawLake, legacy: bool = False) -> DataFrame:
