@@ -80,7 +80,7 @@ def blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int = 1 <<
 _powers: list[np.ndarray] = []
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
+def power_tables(n: int) -> list[np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2^64, at least n of each."""
     if not _powers or len(_powers[0]) < n:
         size = max(n, BLOCK_BYTES + (1 << 16))
@@ -106,7 +106,7 @@ def words(block: Block, separators: np.ndarray = SPACES, lower: bool = True) ->
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
     rows = np.repeat(np.arange(len(block.bounds) - 1), np.diff(np.searchsorted(starts, block.bounds)))
-    power, inverse = _power_tables(len(block.data))
+    power, inverse = power_tables(len(block.data))
     values = _VALUES[LOWER] if lower else _VALUES
     sums = np.cumsum(values[block.data] * power)
     hashes = mix((sums[ends - 1] - sums[starts - 1]) * inverse[starts])
