@@ -1,0 +1,18 @@
+"""Tables kept between the steps of one job, in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from orderlake.storage import run_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet below `spark.checkpoint.dir` and read it back.
+
+    What follows no longer depends on how the rows were made, so lost executors cost only the
+    running step.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
