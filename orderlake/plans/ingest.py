@@ -36,7 +36,6 @@ from orderlake.sources.workbooks import (
     date_timestamp,
     layered_files,
     sheet_rows_of,
-    small,
     with_text_formats,
 )
 
@@ -88,7 +87,7 @@ def parse_dates_per_file(spark: SparkSession, raw_dir: str) -> DataFrame:
     lake = _lake(spark, raw_dir)
     files = _readable(lake)
     rows = sheet_rows_of(lake, files, cells=("date_text",)).where(F.col("date_text").isNotNull())
-    rows = rows.join(small(lake, date_formats(lake, files)), "file_id", "left")
+    rows = rows.join(date_formats(lake, files), "file_id", "left")
     return rows.select(
         *KEY,
         format_name("_fmt").alias("format"),
@@ -171,7 +170,7 @@ def file_lineage(spark: SparkSession, raw_dir: str) -> DataFrame:
     lake = _lake(spark, raw_dir)
     names = lake.workbooks.select("file_id", base_name("path").alias("_source_file"))
     rows = lake.sheet_rows.select(*KEY).distinct()
-    return rows.join(small(lake, names), "file_id", "left").select(*KEY, "_source_file")
+    return rows.join(names, "file_id", "left").select(*KEY, "_source_file")
 
 
 def stamp_source(spark: SparkSession, raw_dir: str, overwrite: bool = True) -> DataFrame:
@@ -179,7 +178,7 @@ def stamp_source(spark: SparkSession, raw_dir: str, overwrite: bool = True) -> D
     lake = _lake(spark, raw_dir)
     routes = scan.folder_source_scan(lake).withColumnRenamed(SOURCE, "_routed")
     rows = scan.excel_scan(lake).join(
-        small(lake, routes.withColumnRenamed("path", SOURCE_PATH)), SOURCE_PATH
+        routes.withColumnRenamed("path", SOURCE_PATH), SOURCE_PATH
     )
     return cleaning.stamp_source(rows, F.col("_routed"), overwrite).select(SOURCE_PATH, ROW_NO, SOURCE)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import layers
 from orderlake.settings import ALL_SOURCES, MONTH, SOURCE, YEAR
 from orderlake.sources.raw import RawLake
-from orderlake.sources.workbooks import current_versions, layered_files, small
+from orderlake.sources.workbooks import current_versions, layered_files
 
 LATE_AFTER_DAYS = 30
 
@@ -62,17 +62,16 @@ def late_orders_report(spark: SparkSession, raw_dir: str, late_after_days: int =
     arrivals = current_versions(lake.workbooks).select(
         F.col("path").alias("_source_path"), F.col("modified_at").alias("_arrival")
     )
-    rows = silver.join(small(lake, arrivals), "_source_path")
+    rows = silver.join(arrivals, "_source_path")
     month_end = F.make_timestamp_ntz(YEAR, MONTH, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     month_end = F.timestamp_add("MONTH", F.lit(1), month_end)
-    delay_us = F.unix_micros(F.col("_arrival").cast("timestamp")) - F.unix_micros(month_end.cast("timestamp"))
-    day_us = 86_400 * 1_000_000
+    delay = F.col("_arrival") - month_end  # of zoneless times, so no clock change counts
     return (
         rows.groupBy(SOURCE, YEAR, MONTH)
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_if(delay_us > late_after_days * day_us).alias("late_rows"),
-            F.greatest(F.max(F.floor(delay_us / day_us)), F.lit(0)).cast("long").alias("max_delay_days"),
+            F.count_if(delay > F.make_dt_interval(F.lit(late_after_days))).alias("late_rows"),
+            F.greatest(F.extract(F.lit("DAY"), F.max(delay)), F.lit(0)).cast("long").alias("max_delay_days"),
         )
         .orderBy(SOURCE, YEAR, MONTH)
     )

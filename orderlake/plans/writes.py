@@ -39,9 +39,7 @@ def partitioned_csv_write(spark: SparkSession, raw_dir: str) -> DataFrame:
     writers.partitioned_csv_write(_silver(spark, raw_dir), out)
     text = ", ".join(f"`{c}` string" for c in SILVER_COLUMNS if c not in (YEAR, MONTH))
     stored = (
-        spark.read.option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        spark.read.options(**writers.CSV_OPTIONS)
         .schema(f"{text}, Year int, Month int")
         .csv(out)
     )
@@ -56,7 +54,7 @@ def flat_write(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataF
     rows = excel_scan(lake)
     writers.flat_write(rows, out, fmt)
     if fmt == "csv":
-        return spark.read.option("header", True).schema(rows.schema).csv(out).select(*SCAN_COLUMNS)
+        return spark.read.options(**writers.CSV_OPTIONS).schema(rows.schema).csv(out).select(*SCAN_COLUMNS)
     return spark.read.parquet(out).select(*SCAN_COLUMNS)
 
 

@@ -65,17 +65,17 @@ WHITE_SPACE = (
 # file is used for the whole file. Each entry: name, pattern, and the group order of the
 # pattern as (year, month, day) group numbers; a two-digit year is marked by `two_digit`.
 DATE_FORMATS = (
-    ("MM-dd-yy", r"^(\d{1,2})-(\d{1,2})-(\d{2})$", (3, 1, 2), True),
-    ("MM/dd/yy", r"^(\d{1,2})/(\d{1,2})/(\d{2})$", (3, 1, 2), True),
-    ("yyyy-MM-dd", r"^(\d{4})-(\d{1,2})-(\d{1,2})$", (1, 2, 3), False),
-    ("dd-MM-yyyy", r"^(\d{1,2})-(\d{1,2})-(\d{4})$", (3, 2, 1), False),
-    ("MM-dd-yyyy", r"^(\d{1,2})-(\d{1,2})-(\d{4})$", (3, 1, 2), False),
+    ("MM-dd-yy", r"^(\d{1,2})-(\d{1,2})-(\d{2})\z", (3, 1, 2), True),
+    ("MM/dd/yy", r"^(\d{1,2})/(\d{1,2})/(\d{2})\z", (3, 1, 2), True),
+    ("yyyy-MM-dd", r"^(\d{4})-(\d{1,2})-(\d{1,2})\z", (1, 2, 3), False),
+    ("dd-MM-yyyy", r"^(\d{1,2})-(\d{1,2})-(\d{4})\z", (3, 2, 1), False),
+    ("MM-dd-yyyy", r"^(\d{1,2})-(\d{1,2})-(\d{4})\z", (3, 1, 2), False),
 )
 FALLBACK_FORMAT = "fallback"
 # Two-digit years up to this value are 20xx, the rest 19xx.
 TWO_DIGIT_YEAR_PIVOT = 68
 # ISO-shaped text accepted when no listed format fits a file.
-ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?)?$"
+ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?)?\z"
 
 # Spreadsheet serial dates count days from this day; the fraction is the time of day.
 SERIAL_EPOCH = "1899-12-30 00:00:00"
@@ -141,8 +141,5 @@ PROFILE_MARKETPLACE = "marketplace"
 PROFILE_WEBSITE = "website"
 PROFILE_GENERIC = "generic"
 
-# Per-file tables (one row per workbook) are broadcast to the row scans while the
-# workbook listing stays below this many rows; above it the joins shuffle.
-MAX_BROADCAST_FILES = 2_000_000
 # Channel declarations are configuration; more than this is rejected.
 MAX_CHANNELS = 10_000

@@ -61,7 +61,7 @@ def partitioned_parquet_write(
 def timestamp_text(col: str) -> Column:
     """'yyyy-MM-dd HH:mm:ss' with the fraction (trailing zeros removed) only when non-zero."""
     c = F.col(col)
-    micros = F.unix_micros(c.cast("timestamp")) % 1_000_000
+    micros = F.pmod(F.unix_micros(c.cast("timestamp")), F.lit(1_000_000))
     frac = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
     base = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     return F.when(micros != 0, F.concat(base, F.lit("."), frac)).otherwise(base)
@@ -72,12 +72,16 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     return df.withColumns({c: timestamp_text(c) for c in ts}) if ts else df
 
 
+#: Options that both writing and reading need for a lossless round trip: values keep outer white
+#: space, line breaks, quotes and backslashes.
+CSV_OPTIONS = {
+    "header": True, "multiLine": True, "quote": '"', "escape": '"',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def _csv(writer):
-    return (
-        writer.option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
+    return writer.options(**CSV_OPTIONS)
 
 
 def partitioned_csv_write(df: DataFrame, path: str, keys: Sequence[str] = DEFAULT_KEYS) -> int:

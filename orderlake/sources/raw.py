@@ -61,14 +61,6 @@ class RawLake:
             refresh_requests=table("refresh_requests"),
         )
 
-    @cached_property
-    def file_bound(self) -> int:
-        """Upper bound on any one-row-per-workbook table: the number of listed versions.
-
-        Per-file tables are broadcast into the row scans only under this proven bound; the
-        count reads Parquet footers only."""
-        return self.workbooks.count()
-
     @cached_property
     def channels(self) -> list[Channel]:
         """Channel declarations, in channel_id order. They are configuration, read once on

@@ -28,13 +28,13 @@ from orderlake.settings import (
     SOURCE_PATH,
     STATUS,
 )
+from orderlake.storage import run_folder
 from orderlake.sources.raw import RawLake
 from orderlake.sources.workbooks import (
     catalog,
     date_as_text,
     has_header,
     sheet_rows_of,
-    small,
 )
 
 SCAN_COLUMNS = (SOURCE_PATH, ROW_NO, "Date", ORDER_ID, STATUS, REASON, "Amount")
@@ -101,7 +101,7 @@ def tolerant_scan(lake: RawLake, paths: Sequence[str] | DataFrame | None = None)
     when the file loads) and its first-sheet data row count (0 unless it loads).
 
     The default list is every current path. The manifest is kept apart from the rows, so
-    a caller loads exactly the files whose `error` is null (see `loaded_files`).
+    a caller loads exactly the files whose `error` is null.
     """
     files = catalog(lake)
     if paths is None:
@@ -111,7 +111,7 @@ def tolerant_scan(lake: RawLake, paths: Sequence[str] | DataFrame | None = None)
     else:
         listed = _paths_frame(lake, paths)
     counts = first_sheet_counts(lake, files.join(listed, "path", "left_semi"))
-    joined = listed.join(files, "path", "left").join(small(lake, counts), "file_id", "left")
+    joined = listed.join(files, "path", "left").join(counts, "file_id", "left")
     missing = F.col("file_id").isNull()
     err = error_class(missing)
     return joined.select(
@@ -122,23 +122,12 @@ def tolerant_scan(lake: RawLake, paths: Sequence[str] | DataFrame | None = None)
     )
 
 
-def loaded_files(lake: RawLake, manifest: DataFrame) -> DataFrame:
-    """Catalog rows of the files a tolerant manifest loads."""
-    ok = manifest.where(F.col("error").isNull()).select("path")
-    return catalog(lake).join(ok, "path", "left_semi")
-
-
-MAX_NAMED_FAILURES = 1_000
-
-
 def require_some_loaded(manifest: DataFrame) -> None:
-    """Fail, naming the files and their errors, when no listed file loads (at most the
-    first thousand paths are named, so a huge listing never comes to the driver)."""
-    if manifest.where(F.col("error").isNull()).limit(1).count() == 0:
-        rows = manifest.select("path", "error").orderBy("path").limit(MAX_NAMED_FAILURES + 1).collect()
-        named = [f"{r.path}: {r.error}" for r in rows[:MAX_NAMED_FAILURES]]
-        more = " (and more)" if len(rows) > MAX_NAMED_FAILURES else ""
-        raise ValueError("no workbook could be loaded: " + "; ".join(named) + more)
+    """Fail when no listed file loads; the error names the stored table of all paths and errors."""
+    if manifest.where(F.col("error").isNull()).isEmpty():
+        path = run_folder(manifest.sparkSession, "unreadable-workbooks")
+        manifest.select("path", "error").write.parquet(path)
+        raise ValueError(f"no workbook could be loaded; each file and its error is listed in {path}")
 
 
 def folder_source_scan(lake: RawLake, legacy: bool = False) -> DataFrame:
@@ -162,7 +151,7 @@ def glob_regex(glob: str) -> str:
             out.append(ch)
         else:
             out.append("\\" + ch)
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"$(?!\n)"
 
 
 def title_words(text: str) -> str:
@@ -226,4 +215,4 @@ def routed_source_scan(lake: RawLake) -> DataFrame:
         .join(claims, F.lower(F.col("word")) == F.col("claim"), "left_anti")
         .select("path", F.col("word").alias("Source"))
     )
-    return tier1.select("path", "Source").unionByName(tier2).unionByName(tier3)
+    return tier1.select("path", "Source").distinct().unionByName(tier2).unionByName(tier3)

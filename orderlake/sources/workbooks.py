@@ -3,8 +3,8 @@
 The catalog is the listing reduced to the version of each path the raw folder holds now,
 described with where it sits (source folder, root, hidden folder), whether it can be
 read, and which of the canonical headers it carries. Row scans join the decoded rows of
-the chosen sheet to that catalog; the catalog is one row per file, so it is broadcast
-under the listing's row count (`RawLake.file_bound`) and joined by shuffle beyond it.
+the chosen sheet to that catalog; the catalog is one row per file, and
+adaptive execution broadcasts it where its size in bytes allows.
 Repeated deliveries of a decoded row (identical copies) are removed by key.
 """
 
@@ -27,7 +27,6 @@ from orderlake.settings import (
     DATA_CELLS,
     DATE_FORMATS,
     EXTRA_HEADERS,
-    MAX_BROADCAST_FILES,
     ORDER_ID,
     REASON,
     ROLE_COLUMNS,
@@ -121,11 +120,6 @@ def has_header(name: str, website: Column | None = None) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def small(lake: RawLake, per_file: DataFrame) -> DataFrame:
-    """Broadcast a per-file table when the listing's size proves it small enough."""
-    return F.broadcast(per_file) if lake.file_bound <= MAX_BROADCAST_FILES else per_file
-
-
 def sheet_rows_of(
     lake: RawLake,
     files: DataFrame,
@@ -143,8 +137,8 @@ def sheet_rows_of(
         # Repeated deliveries are identical in every column, so a hash `distinct` on the
         # selected cells removes them with map-side combining (no sort, no first()).
         keys = side.select("file_id", "sheet")
-        rows = rows.join(small(lake, keys), ["file_id", "sheet"], "left_semi").distinct()
-    return rows.join(small(lake, side), ["file_id", "sheet"])
+        rows = rows.join(keys, ["file_id", "sheet"], "left_semi").distinct()
+    return rows.join(side, ["file_id", "sheet"])
 
 
 def date_formats(lake: RawLake, files: DataFrame) -> DataFrame:
@@ -157,7 +151,7 @@ def date_formats(lake: RawLake, files: DataFrame) -> DataFrame:
         F.col("date_text").isNotNull()
     )
     side = files.select("file_id", F.col("first_sheet").alias("sheet"))
-    joined = rows.join(small(lake, side), ["file_id", "sheet"])
+    joined = rows.join(side, ["file_id", "sheet"])
     fits = format_fits("date_text")
     agg = joined.groupBy("file_id").agg(
         *[F.bool_or(f).alias(f"_fit{i}") for i, f in enumerate(fits)]
@@ -168,7 +162,7 @@ def date_formats(lake: RawLake, files: DataFrame) -> DataFrame:
 
 def with_text_formats(lake: RawLake, rows: DataFrame, files: DataFrame) -> DataFrame:
     """Attach each row's file date format as `_fmt`."""
-    return rows.join(small(lake, date_formats(lake, files)), "file_id", "left")
+    return rows.join(date_formats(lake, files), "file_id", "left")
 
 
 def date_timestamp() -> Column:
