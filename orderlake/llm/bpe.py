@@ -22,7 +22,7 @@ END, LETTER, DIGIT, SIGN, SPACE = range(5)
 #: Endings that an apostrophe keeps to itself: 's 't 'm 'd 're 've 'll.
 SHORT, LONG = "stmd", ("re", "ve", "ll")
 #: Pieces whose ids a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 250_000
 #: Tree leaves merged at once, which bounds the memory of a step.
 LEAVES = 1 << 16
 NONE = np.int64(1) << 62

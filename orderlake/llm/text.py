@@ -14,7 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+#: Rows handled and passed on at once, so that results of a large batch are never held together.
+STEP_ROWS = 2000
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -55,7 +57,8 @@ def add_columns(
     kept = [f for f in docs.schema.fields if f.name not in new.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        steps = (batch.slice(i, STEP_ROWS) for batch in batches for i in range(0, len(batch), STEP_ROWS))
+        for batch in steps:
             made = compute(*(batch.column(name) for name in inputs))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(f.name) for f in kept), *made], names=[f.name for f in kept] + new.names
