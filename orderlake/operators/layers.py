@@ -39,6 +39,7 @@ from orderlake.settings import (
     STATUS_NORMALIZED,
 )
 from orderlake.sources.raw import RawLake
+from orderlake.sources.scan import error_class
 from orderlake.sources.workbooks import (
     canonical_fields,
     date_timestamp,
@@ -47,6 +48,7 @@ from orderlake.sources.workbooks import (
     sheet_rows_of,
     with_text_formats,
 )
+from orderlake.storage import run_folder
 
 BRONZE_COLUMNS = (SOURCE, DATE, ORDER_ID, STATUS, REASON, SOURCE_FILE, "Year", "Month")
 SILVER_COLUMNS = (DATE, SOURCE, ORDER_ID, STATUS, STATUS_NORMALIZED, REASON, "Year", "Month")
@@ -63,24 +65,33 @@ def select_sources(files: DataFrame, sources: Sequence[str] | None) -> DataFrame
 
 def unknown_sources(lake: RawLake, sources: Sequence[str]) -> list[str]:
     """Requested source names that match no source folder, ignoring case."""
-    known = {
-        r[0].lower()
-        for r in layered_files(lake, readable_only=False).select(SOURCE).distinct().collect()
-    }
+    files = select_sources(layered_files(lake, readable_only=False), sources)
+    known = {r[0] for r in files.select(F.lower(SOURCE)).distinct().collect()}
     return [s for s in sources if s.lower() not in known]
 
 
-def unreadable_files(lake: RawLake, sources: Sequence[str] | None = None, limit: int = 100) -> list[str]:
-    """Paths of current source-folder workbooks that cannot be read."""
+def unreadable_files(lake: RawLake, sources: Sequence[str] | None = None) -> DataFrame:
+    """Current source-folder workbooks that cannot be read: Source, path and error."""
     files = select_sources(layered_files(lake, readable_only=False), sources)
-    return [r.path for r in files.where(~F.col("readable")).select("path").limit(limit).collect()]
+    bad = files.where(~F.col("readable")).withColumn("rows", F.lit(0))
+    return bad.select(SOURCE, "path", error_class(F.lit(False)).alias("error"))
+
+
+def require_readable(lake: RawLake, sources: Sequence[str] | None = None) -> None:
+    """Fail when a current workbook of the sources cannot be read. The error names one and the
+    stored table that lists them all."""
+    bad = unreadable_files(lake, sources)
+    first = bad.agg(F.min("path")).first()[0]
+    if first is not None:
+        listed = run_folder(lake.spark, "unreadable-workbooks")
+        bad.write.parquet(listed)
+        raise ValueError(f"unreadable workbook {first}; all are listed in {listed}")
 
 
 def bronze_rows(
     lake: RawLake,
     sources: Sequence[str] | None = None,
     keep_undated: bool = False,
-    strict: bool = False,
     extras: Sequence[str] = EXTRA_HEADERS,
 ) -> DataFrame:
     """Bronze rows of the current workbooks of every source folder (or the named ones).
@@ -88,16 +99,11 @@ def bronze_rows(
     Website-profile channels' headers are renamed before fields are read; Date is the
     native serial or the text read with the file's own format; Year and Month follow
     from Date; `_source_file` is the base name and `_source_path`, `_row_no` the exact
-    lineage. Undated rows never reach storage unless `keep_undated`. With `strict`, an
-    unreadable selected workbook fails the run, naming the files; otherwise bad files
-    are skipped (the tolerant scan reports them). `extras` names the extra header
+    lineage. Undated rows never reach storage unless `keep_undated`. Unreadable
+    workbooks give no rows (see `unreadable_files`). `extras` names the extra header
     columns to carry; only their cells are read, since de-duplicating repeated
     deliveries hashes every cell that is carried.
     """
-    if strict:
-        bad = unreadable_files(lake, sources)
-        if bad:
-            raise ValueError("unreadable workbooks: " + ", ".join(bad))
     files = select_sources(layered_files(lake), sources)
     cells = ["date_text", "date_serial", "order_ref", "status", "reason"]
     cells += [ROLE_COLUMNS[h] for h in extras]
@@ -138,14 +144,14 @@ def silver_rows(
     """
     df = bronze
     if not trim_first and STATUS in df.columns:
-        df = df.withColumn(STATUS_NORMALIZED, normalize_status(F.col(STATUS), "map_first"))
+        df = df.withColumn(STATUS_NORMALIZED, normalize_status(F.col(STATUS), "map_first", lake.statuses))
     text = [
         f.name for f in df.schema.fields
         if f.dataType.typeName() == "string" and not f.name.startswith("_")
     ]
     df = clean_strings(df, text)
     if trim_first and STATUS in df.columns:
-        df = df.withColumn(STATUS_NORMALIZED, normalize_status(F.col(STATUS), "no_trim"))
+        df = df.withColumn(STATUS_NORMALIZED, normalize_status(F.col(STATUS), "no_trim", lake.statuses))
     df = valid_date_filter(df)
     df = drop_test_orders(df, lake.profile_of(F.col(SOURCE)))
     std = standard_columns(df)
@@ -177,8 +183,3 @@ def reject_reason(lake: RawLake) -> Column:
     return F.when(F.col(DATE).isNull() | F.col("Year").isNull(), F.lit("no_date")).when(
         marketplace & is_test_order(F.col(ORDER_ID)), F.lit("test_order")
     )
-
-
-def silver_test_rejects(lake: RawLake, bronze: DataFrame) -> DataFrame:
-    """Stored bronze rows that silver drops, with the reason, kept beside silver."""
-    return bronze.withColumn("reason", reject_reason(lake)).where(F.col("reason").isNotNull())

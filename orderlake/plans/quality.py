@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import layers
+from orderlake.plans.medallion import LakePaths
 from orderlake.settings import ALL_SOURCES, MONTH, SOURCE, YEAR
+from orderlake.sinks.writers import flat_write
 from orderlake.sources.raw import RawLake
 from orderlake.sources.workbooks import current_versions, layered_files
+from orderlake.storage import run_folder
 
 LATE_AFTER_DAYS = 30
 
@@ -42,15 +45,21 @@ def layer_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return long.select("layer", SOURCE, "rows").unionByName(gold).orderBy("layer", SOURCE)
 
 
-def silver_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every decoded row of the source folders that bronze or silver drops, and why."""
+def silver_rejects(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Every decoded row of the source folders that bronze or silver drops, and why.
+
+    The table is written beside the silver layer of the lake at `root` and replaces the earlier
+    one, so that no row stays which the layers would keep now."""
     lake = RawLake.read(spark, raw_dir)
     bronze = layers.bronze_rows(lake, keep_undated=True, extras=())
     reason = layers.reject_reason(lake)
-    return bronze.where(reason.isNotNull()).select(
+    rejects = bronze.where(reason.isNotNull()).select(
         F.col("_file_id").alias("file_id"), F.col("_sheet").alias("sheet"),
         F.col("_row_no").alias("row_no"), SOURCE, reason.alias("reason"),
     )
+    path = LakePaths(root or run_folder(spark, "rejects")).silver_rejects
+    flat_write(rejects, path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def late_orders_report(spark: SparkSession, raw_dir: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:

@@ -114,14 +114,15 @@ def flat_write(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def per_source_write(
-    df: DataFrame, root: str, partition_by_date: bool = True, fmt: str = "parquet"
+    df: DataFrame, root: str, partition_by_date: bool = True, fmt: str = "parquet", keep_others: bool = False
 ) -> None:
     """Publish one dataset per source under its slug plus the combined `all_sources`,
-    as one write partitioned by `dataset` (and by month when asked)."""
+    as one write partitioned by `dataset` (and by month when asked). With `keep_others`, Source
+    is a partition too, so that `all_sources` keeps the sources that `df` lacks."""
     tagged = df.withColumn("dataset", slug(F.col(SOURCE))).unionByName(
         df.withColumn("dataset", F.lit("all_sources"))
     )
-    keys = ["dataset", YEAR, MONTH] if partition_by_date else ["dataset"]
+    keys = ["dataset", *([SOURCE] if keep_others else []), *([YEAR, MONTH] if partition_by_date else [])]
     if fmt == "parquet":
         partitioned_parquet_write(tagged, root, keys)
     else:

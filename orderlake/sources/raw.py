@@ -9,6 +9,7 @@ queues the runs. Everything downstream reads these four tables.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -39,16 +40,19 @@ class Channel:
 
 @dataclass
 class RawLake:
-    """Handles on the raw tables of one lake; all DataFrames are lazy scans."""
+    """Handles on the raw tables of one lake; all DataFrames are lazy scans.
+
+    `statuses` maps status spellings to categories in place of the built-in dictionary."""
 
     spark: SparkSession
     workbooks: DataFrame
     sheet_rows: DataFrame
     channels_frame: DataFrame
     refresh_requests: DataFrame | None = None
+    statuses: Mapping[str, str] | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str) -> RawLake:
+    def read(cls, spark: SparkSession, root: str, statuses: Mapping[str, str] | None = None) -> RawLake:
         """Read the raw tables stored as `<root>/<table>.parquet`."""
         def table(name: str) -> DataFrame:
             return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -59,6 +63,7 @@ class RawLake:
             sheet_rows=table("sheet_rows"),
             channels_frame=table("channels"),
             refresh_requests=table("refresh_requests"),
+            statuses=statuses,
         )
 
     @cached_property

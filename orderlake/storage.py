@@ -32,6 +32,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/orderlake/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Does a file with data lie anywhere below `path`? Names starting with '_' or '.' don't count."""
+    if not path_exists(spark, path):
+        return False
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    while found.hasNext():
+        if found.next().getPath().getName()[0] not in "_.":
+            return True
+    return False
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Does `path` exist on its file system (local, HDFS, object store)?"""
     jvm = spark.sparkContext._jvm

@@ -55,8 +55,6 @@ CONTRIB_SCHEMA = (
     + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS)
     + ", batch_id int"
 )
-# A batch's file ids are pushed to the row scan as a literal IN list up to this many.
-MAX_PUSHED_IDS = 50_000
 
 
 class WorkbookIngest:
@@ -113,28 +111,31 @@ class WorkbookIngest:
             newest = newest.join(known, "path", "left").where(
                 F.col("_known").isNull() | (F.struct("modified_at", "file_id") > F.col("_known"))
             ).drop("_known")
-        winners = newest.select(*VERSION_FIELDS)
-        ids = [r.file_id for r in winners.select("file_id").limit(MAX_PUSHED_IDS + 1).collect()]
-        rows_source = self.lake.sheet_rows
-        if len(ids) <= MAX_PUSHED_IDS:
-            rows_source = rows_source.where(F.col("file_id").isin(ids))
+        winners = newest.select(*VERSION_FIELDS).persist()
+        # New versions have new ids, so their range prunes most stored rows at the scan; the joins
+        # with the versions pick the exact ones.
+        low, high = winners.agg(F.min("file_id"), F.max("file_id")).first()
+        rows_source = self.lake.sheet_rows.where(F.col("file_id").between(low, high))
         batch_lake = RawLake(
             spark=spark,
             workbooks=winners,
             sheet_rows=rows_source,
             channels_frame=self.lake.channels_frame,
+            statuses=self.lake.statuses,
         )
         silver = layers.orders(batch_lake, keep_lineage=True).select(
             F.col("_source_path").alias("path"), F.col("_file_id").alias("file_id"), *SILVER_COLUMNS
         ).withColumn("batch_id", F.lit(batch_id))
         self._write(silver, self.rows_path)
-        contrib = silver.groupBy("path", "file_id", SOURCE, YEAR, MONTH).agg(
+        written = self._read(spark, self.rows_path, ROWS_TABLE_SCHEMA).where(F.col("batch_id") == batch_id)
+        contrib = written.drop("batch_id").groupBy("path", "file_id", SOURCE, YEAR, MONTH).agg(
             *five_counts(F.col(STATUS_NORMALIZED))
         ).withColumn("batch_id", F.lit(batch_id))
         self._write(contrib, self.contrib_path)
         # The arrival record commits the batch: rows written before it only become
         # live once their version is the latest arrival of its path.
         self._write(recorded, self.arrivals_path)
+        winners.unpersist()
         self.current_metrics(spark).write.mode("overwrite").parquet(self.metrics_path)
 
     @staticmethod

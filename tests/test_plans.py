@@ -24,7 +24,7 @@ def test_flagship_is_jvm_only_and_prunes_columns(spark, sf001):
 def test_source_filter_prunes_stored_partitions(spark, scratch):
     lake = small_lake(spark)
     root = f"{scratch}/lake"
-    refresh(lake, root, layer_names=["bronze"])
+    refresh(lake, root, layer_names=["bronze"], skip_bad=True)
     df = parquet_lake_scan(spark, LakePaths(root).bronze, ["webstore"])
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(Source" in plan and "webstore" in plan

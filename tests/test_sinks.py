@@ -50,13 +50,13 @@ def test_per_source_write_publishes_slugs_and_all(spark, scratch):
 def test_layers_refresh_one_source_and_rerun(spark, scratch):
     lake = small_lake(spark)
     root = f"{scratch}/lake"
-    refresh(lake, root)
+    refresh(lake, root, skip_bad=True)
     paths = LakePaths(root)
     silver_before = sorted(map(tuple, parquet_lake_scan(spark, paths.silver).select("Source", "Order_ID").collect()))
     gold = spark.read.parquet(paths.gold)
     assert gold.count() == layers.orders(lake).count() == 5
-    refresh(lake, root, ["Partner"])
-    refresh(lake, root)
+    refresh(lake, root, ["Partner"], skip_bad=True)
+    refresh(lake, root, skip_bad=True)
     silver_after = sorted(map(tuple, parquet_lake_scan(spark, paths.silver).select("Source", "Order_ID").collect()))
     assert silver_after == silver_before
     metrics = spark.read.parquet(paths.gold_metrics)
