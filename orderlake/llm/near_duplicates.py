@@ -173,7 +173,7 @@ def link(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY
     bands = _bands(classes)
     shared = bands.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = stored(bands.join(shared.select("bucket"), "bucket"), "buckets").withColumn("component", F.col("id"))
-    links, groups, turn = None, None, 0
+    groups, turn = None, 0
     while True:
         split = members.groupBy("bucket").agg(
             F.count("*").alias("n"), F.min("component").alias("first"), F.max("component").alias("last"),
@@ -196,8 +196,7 @@ def link(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY
         )
         pairs = all_pairs.union(led).distinct()
         more = stored(_confirmed(pairs, classes, docs, shingle, similarity), "links")
-        links = more if links is None else links.union(more)
-        groups = components(links)
+        groups = components(more if groups is None else more.union(groups))
         if large.isEmpty():
             break
         members = members.drop("component").join(groups, F.col("id") == F.col("node"), "left").select(
