@@ -170,6 +170,12 @@ def test_scores_use_counts_of_other_texts(spark, empty):
     assert lm_score.score(empty).count() == 0
 
 
+def test_scores_tell_all_words_apart(spark):
+    table = spark.createDataFrame([(i, f"left{i} right{i}") for i in range(3000)], "doc_id bigint, text string")
+    scores = [r.score for r in lm_score.score(table).collect()]
+    assert len(scores) == 3000 and scores == pytest.approx([np.log(0.4 / 6000)] * 3000)
+
+
 def test_quality_measures(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = {r.doc_id: r for r in quality.judge(docs, path).collect()}
