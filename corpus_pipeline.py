@@ -18,7 +18,8 @@ from orderlake.llm.storage import stored
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     rest = [name for name in docs.columns if name != "text"]
-    packed = docs.select("text", F.struct(*(F.col(f"`{name}`") for name in rest)).alias("document"))
+    language = [name for name in ("lang",) if name in docs.columns]
+    packed = docs.select("text", *language, F.struct(*(F.col(f"`{name}`") for name in rest)).alias("document"))
     kept = quality.judge(packed, tokenizer_file(BYTE_FALLBACK)).where("kept")
     return kept.select(*(F.col("text") if name == "text" else F.col("document").getField(name).alias(name) for name in docs.columns))
 

@@ -1,8 +1,9 @@
 """Quality rules on how well a public vocabulary fits a text.
 
 A subword vocabulary spends few tokens on ordinary prose. Codes, symbol runs and broken
-encodings cost more tokens per character, fall back to single bytes, or use few distinct
-tokens. Each script has its own accepted band for the three measures.
+encodings cost more tokens per letter, fall back to single bytes, or use few distinct
+tokens. Each script has its own accepted band for the three measures, and so have languages whose
+ordinary texts were measured.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import text as tx
 
-#: Accepted per script: least and most characters per token, largest share of byte tokens,
+#: Accepted per script: least and most letters per token, largest share of byte tokens,
 #: least token entropy as a share of the most that so many tokens can have.
 BANDS = {
-    "latin": (1.1, 12.0, 0.25, 0.45),
+    "latin": (1.4, 12.0, 0.25, 0.45),
     "greek": (0.4, 8.0, 0.9, 0.3),
     "cyrillic": (0.6, 10.0, 0.6, 0.3),
     "semitic": (0.3, 8.0, 0.95, 0.3),
@@ -28,6 +29,13 @@ BANDS = {
     "other": (0.2, 12.0, 1.0, 0.2),
 }
 SCRIPTS = list(BANDS)
+#: The same for languages in Latin script. About 99 of 100 ordinary texts have more letters per token.
+LANGUAGES = {
+    "en": (1.86, 12.0, 0.25, 0.45),
+    "de": (1.88, 12.0, 0.25, 0.45),
+    "es": (1.65, 12.0, 0.25, 0.45),
+    "fr": (1.66, 12.0, 0.25, 0.45),
+}
 
 #: Script of the character that a byte begins, as an index into SCRIPTS; -1 for none.
 _SCRIPT = np.full(256, -1)
@@ -104,7 +112,7 @@ def measure(docs: DataFrame, vocabulary: str) -> DataFrame:
     Args:
         docs: any columns, with `text`; a null or empty text has zero counts, script `other`
             and null ratios. Repeated rows are measured alike. Columns named like a measure
-            are replaced.
+            are replaced. `chars_per_token` counts letters only, so that symbols don't pass for text.
         vocabulary: path of a SentencePiece model with byte fallback, readable by executors.
     """
 
@@ -121,7 +129,7 @@ def measure(docs: DataFrame, vocabulary: str) -> DataFrame:
             total, single, entropy = _tokens(block, found, n, vocabulary)
             some = np.maximum(total, 1)
             parts.append((np.bincount(found.rows, minlength=n), chars, in_row(_SYMBOL[block.data]),
-                          _repeated_words(found, n), script, total, chars / some, single / some, entropy))
+                          _repeated_words(found, n), script, total, scripts.sum(0) / some, single / some, entropy))
         if not parts:
             parts = [tuple(np.zeros(0) for _ in range(9))]
         words, chars, symbols, repeats, script, total, fertility, single, entropy = map(np.concatenate, zip(*parts))
@@ -140,15 +148,21 @@ def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
-def in_band(bands: dict[str, tuple[float, float, float, float]] = BANDS) -> Column:
-    """Do the token measures lie in the band of the text's script? A text without tokens doesn't."""
+def in_band(language: Column | None = None) -> Column:
+    """Do the token measures lie in the band of the text's language, or else of its script? A text without tokens doesn't."""
     accepted = F.lit(False)
-    for script, (least, most, single, entropy) in bands.items():
+    known = F.lit(None).cast("string") if language is None else F.when(F.col("script") == "latin", language)
+    own = F.when(known.isin(*LANGUAGES), known).otherwise(F.col("script"))
+    for name, (least, most, single, entropy) in (BANDS | LANGUAGES).items():
         fits = F.col("chars_per_token").between(least, most) & (F.col("byte_share") <= single) & (F.col("token_entropy") >= entropy)
-        accepted = F.when(F.col("script") == script, F.coalesce(fits, F.lit(False))).otherwise(accepted)
+        accepted = F.when(own == name, F.coalesce(fits, F.lit(False))).otherwise(accepted)
     return accepted
 
 
 def judge(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """`measure` with `base_failed` and `kept`: no base failure and token measures in the band."""
-    return measure(docs, vocabulary).withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & in_band())
+    """`measure` with `base_failed` and `kept`: no base failure and token measures in the band.
+
+    If `docs` has the column `lang` (such as `en`), it chooses the band of texts in Latin script.
+    """
+    language = F.col("lang") if "lang" in docs.columns else None
+    return measure(docs, vocabulary).withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & in_band(language))

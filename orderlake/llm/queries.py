@@ -89,4 +89,4 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Word, line and token measures of each document, and whether it is kept."""
-    return quality.judge(_documents(spark, folder), tokenizer_file(BYTE_FALLBACK)).drop("text")
+    return quality.judge(_documents(spark, folder, "lang"), tokenizer_file(BYTE_FALLBACK)).drop("text", "lang")

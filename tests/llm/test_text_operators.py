@@ -184,6 +184,15 @@ def test_quality_measures(docs, empty):
     assert quality.judge(empty, path).count() == 0
 
 
+def test_symbols_among_the_words_are_no_letters(spark):
+    # Made-up text, once plain and once with deliberately added symbols.
+    plain = "Many of the older houses near the river were built by families who had moved there from the northern valleys"
+    laden = " ".join(word + "*&%#"[i % 4] * 5 for i, word in enumerate(plain.split()))
+    table = spark.createDataFrame([(1, plain, "en"), (2, laden, "en")], "doc_id bigint, text string, lang string")
+    found = {r.doc_id: r for r in quality.judge(table, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).collect()}
+    assert found[1].kept and not found[2].kept and not found[2].base_failed
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
