@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from orderlake.llm import text as tx
 
 #: Accepted per script: least and most letters per token, largest share of byte tokens,
-#: least token entropy as a share of the most that so many tokens can have.
+#: least token entropy as a share of the most that so many tokens can have. `other` are scripts
+#: without a band of their own; `none` are texts in which under a quarter of the characters are letters.
 BANDS = {
     "latin": (1.4, 12.0, 0.25, 0.45),
     "greek": (0.4, 8.0, 0.9, 0.3),
@@ -27,6 +28,7 @@ BANDS = {
     "semitic": (0.3, 8.0, 0.95, 0.3),
     "east_asian": (0.25, 4.0, 0.98, 0.3),
     "other": (0.2, 12.0, 1.0, 0.2),
+    "none": (1.0, 12.0, 0.1, 0.45),
 }
 SCRIPTS = list(BANDS)
 #: The same for languages in Latin script. About 99 of 100 ordinary texts have more letters per token.
@@ -44,7 +46,12 @@ _SCRIPT[[0xCE, 0xCF]] = 1
 _SCRIPT[0xD0:0xD4] = 2
 _SCRIPT[0xD6:0xDC] = 3
 _SCRIPT[0xE3:0xEE] = 4
-_SCRIPT[[0xE0, 0xE1]] = 5
+_SCRIPT[[0xD4, 0xD5, *range(0xDC, 0xE2)]] = 5
+#: First byte, range of the second byte, and script, where the first byte begins letters and symbols.
+_BY_SECOND = [
+    (0xE2, 0xB0, 0xB7, 5), (0xE3, 0x80, 0x80, -1), (0xEF, 0xA4, 0xAB, 4), (0xEF, 0xAD, 0xBB, 3),
+    (0xF0, 0x90, 0x9C, 5), (0xF0, 0x9E, 0x9E, 5), (0xF0, 0xA0, 0xB3, 4),
+]
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -65,6 +72,16 @@ def _vocabulary(path: str):
     return pieces, np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
 
 
+def _scripts(data: np.ndarray) -> np.ndarray:
+    """Script of the letter that each byte begins, as an index into SCRIPTS; -1 for none."""
+    script = _SCRIPT[data]
+    at = np.flatnonzero(data[:-1] >= 0xE2)
+    first, second = data[at], data[at + 1]
+    for lead, low, high, number in _BY_SECOND:
+        script[at[(first == lead) & (second >= low) & (second <= high)]] = number
+    return script
+
+
 def _repeated_lines(text: str | None) -> int:
     lines = [line for line in (text or "").split("\n") if line.strip(" \t\n\v\f\r")]
     return len(lines) - len(set(lines))
@@ -124,12 +141,14 @@ def measure(docs: DataFrame, vocabulary: str) -> DataFrame:
             begins = np.cumsum((block.data & 0xC0) != 0x80)
             chars = tx.per_row(begins[found.ends - 1] - begins[found.starts - 1], found.rows, n)
             in_row = lambda marked: np.diff(np.concatenate(([0], np.cumsum(marked)))[block.bounds])
-            scripts = np.stack([in_row(_SCRIPT[block.data] == k) for k in range(len(SCRIPTS))])
-            script = np.where(scripts.max(0) > 0, scripts.argmax(0), len(SCRIPTS) - 1)
+            begun = _scripts(block.data)
+            scripts = np.stack([in_row(begun == k) for k in range(len(SCRIPTS) - 1)])
+            letters = scripts.sum(0)
+            script = np.where(4 * letters < chars, SCRIPTS.index("none"), np.where(chars > 0, scripts.argmax(0), SCRIPTS.index("other")))
             total, single, entropy = _tokens(block, found, n, vocabulary)
             some = np.maximum(total, 1)
             parts.append((np.bincount(found.rows, minlength=n), chars, in_row(_SYMBOL[block.data]),
-                          _repeated_words(found, n), script, total, scripts.sum(0) / some, single / some, entropy))
+                          _repeated_words(found, n), script, total, letters / some, single / some, entropy))
         if not parts:
             parts = [tuple(np.zeros(0) for _ in range(9))]
         words, chars, symbols, repeats, script, total, fertility, single, entropy = map(np.concatenate, zip(*parts))

@@ -193,6 +193,18 @@ def test_symbols_among_the_words_are_no_letters(spark):
     assert found[1].kept and not found[2].kept and not found[2].base_failed
 
 
+def test_texts_without_letters_are_rejected(spark):
+    # Made-up runs of numbers and emoji, and a sentence in Armenian.
+    numbers = " ".join(str(i * i * 7919) for i in range(60))
+    emoji = " ".join(chr(0x1F300 + i) + chr(0x1F400 + i * 7 % 60) for i in range(60))
+    armenian = "Բոլոր մարդիկ ծնվում են ազատ ու հավասար իրենց արժանապատվությամբ ու իրավունքներով նրանք ունեն բանականություն"
+    table = spark.createDataFrame([(1, numbers), (2, emoji), (3, armenian)], "doc_id bigint, text string")
+    found = {r.doc_id: r for r in quality.judge(table, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).collect()}
+    assert [(found[i].script, found[i].base_failed, found[i].kept) for i in (1, 2, 3)] == [
+        ("none", False, False), ("none", False, False), ("other", False, True)
+    ]
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
