@@ -28,16 +28,24 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: A token that could identify someone: at least eight signs with a digit among them.
 _TOKEN = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{8,}+")
-_BEFORE = re.compile(r"([A-Za-z]+)[ \t]*([=:#\"']+[ \t=:#\"']*)$")
+#: Digits in groups, as in phone and card numbers.
+_NUMBER = re.compile(r"(?<![A-Za-z0-9])\(?[0-9](?:[ ().-]{0,2}[0-9])++(?![A-Za-z0-9])")
+#: The part of an obscured address after its local part, such as ` (at) example dot com`.
+_HIDDEN = re.compile(
+    r"(?: ?[(\[{] ?(?:at|@) ?[)\]}] ?| at )[a-z0-9-]++(?:(?:\.| ?[(\[{] ?(?:dot|\.) ?[)\]}] ?| dot )[a-z0-9-]++)++", re.I
+)
+_PIECE = re.compile(r"[^\W\d_]+|[=:#\"']")
+#: Characters on each side of a candidate in which its context is sought.
+_NEAR = 40
 
 SPANS = "array<struct<start: int, kind: int, end: int>>"
 FOUND = f"base {SPANS}, tokens array<struct<start: int, end: int, context: string, token: string>>"
 
 
-def _emails(text: str) -> list[tuple[int, int]]:
+def _emails(text: str, domains: re.Pattern = _DOMAIN) -> list[tuple[int, int]]:
     """Leftmost matches, found from their @ so that long runs of letters cost nothing."""
     spans, done = [], 0
-    for domain in _DOMAIN.finditer(text):
+    for domain in domains.finditer(text):
         start = domain.start()
         while start > done and text[start - 1] in _LOCAL:
             start -= 1
@@ -67,15 +75,38 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _tokens(text: str) -> list[dict]:
-    """Tokens that follow a named field (`word =`, `word: "`), with that context."""
-    found = []
-    for match in _TOKEN.finditer(text):
-        before = _BEFORE.search(text, max(0, match.start() - 40), match.start())
-        if before:
-            context = f"{before[1].lower()} {''.join(before[2].split())}"
-            found.append({"start": match.start(), "end": match.end(), "context": context, "token": match[0]})
-    return found
+def _candidates(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Pattern matches, and apart from each other all else that has the shape of an identifier."""
+    spans = [match.span() for match in _TOKEN.finditer(text)] + _emails(text, _HIDDEN)
+    for match in _NUMBER.finditer(text):
+        if 7 <= sum(c.isdigit() for c in match[0]) <= 19:
+            spans.append(match.span())
+    found, done = [], 0
+    for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if start >= done:
+            found.append((start, end))
+            done = end
+    return [(start, end) for start, _, end in base] + found
+
+
+def _contexts(text: str, start: int, end: int) -> list[str]:
+    """The named field (`word =`, `word: "`) that a span follows, or else the two words on each side in its line."""
+    before = _PIECE.findall(text[max(0, start - _NEAR) : start].rpartition("\n")[2].lower())
+    words = len(before)
+    while words and not before[words - 1].isalpha():
+        words -= 1
+    if words < len(before):
+        return [f"{before[words - 1]} {''.join(before[words:])}"] if words else []
+    after = [piece for piece in _PIECE.findall(text[end : end + _NEAR].partition("\n")[0].lower()) if piece.isalpha()]
+    return [" ".join(before[-2:]) + " _"] * bool(before) + ["_ " + " ".join(after[:2])] * bool(after)
+
+
+def _tokens(text: str, base: list[tuple[int, int, int]]) -> list[dict]:
+    """Candidates of a text, once for each of their contexts."""
+    return [
+        {"start": start, "end": end, "context": context, "token": text[start:end]}
+        for start, end in _candidates(text, base) for context in _contexts(text, start, end)
+    ]
 
 
 def extract(docs: DataFrame) -> DataFrame:
@@ -84,8 +115,9 @@ def extract(docs: DataFrame) -> DataFrame:
     def compute(column: pa.Array) -> list[pa.Array]:
         base, tokens = [], []
         for text in column.to_pylist():
-            base.append([{"start": a, "kind": k, "end": b} for a, k, b in base_spans(text or "")])
-            tokens.append(_tokens(text or ""))
+            spans = base_spans(text or "")
+            base.append([{"start": a, "kind": k, "end": b} for a, k, b in spans])
+            tokens.append(_tokens(text or "", spans))
         span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
         token = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("context", pa.string()), ("token", pa.string())])
         return [pa.array(base, pa.list_(span)), pa.array(tokens, pa.list_(token))]
@@ -164,9 +196,10 @@ def redact(docs: DataFrame) -> DataFrame:
     def clean(text: str | None) -> str | None:
         if text is None:
             return None
-        learned = [(t["start"], len(KINDS), t["end"]) for t in _tokens(text) if t["context"] in shared.value]
+        base = base_spans(text)
+        learned = [(t["start"], len(KINDS), t["end"]) for t in _tokens(text, base) if t["context"] in shared.value]
         parts, done, closed = [], 0, 0
-        for start, kind, end in sorted(base_spans(text) + learned):
+        for start, kind, end in sorted(base + learned):
             if start >= closed:
                 parts += [text[done:start], f"<{names[kind]}>"]
             done = closed = max(closed, end)

@@ -151,6 +151,16 @@ def test_identifiers_are_learned_from_their_context_and_redacted(spark):
     assert clean[9] == 'key = "<identifier>" by <email>' and clean[10] is None and clean[11] == "size = 12345678"
 
 
+def test_known_numbers_and_addresses_teach_fields_and_prose(spark):
+    # Made-up phone numbers, mail addresses and cards.
+    rows = [(i, f"phone: +44207946095{i}\nemail: ann{i}@example.com\nmy card number +1 555 010 000{i}") for i in range(4)]
+    rows += [(7, "phone: 020 7946 0958"), (8, "email: ann (at) example (dot) com"), (9, "my card number 12345678"), (10, "order of 12345678 parts")]
+    clean = {r.doc_id: r.text for r in pii.redact(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [clean[i] for i in (7, 8, 9, 10)] == [
+        "phone: <identifier>", "email: <identifier>", "my card number <identifier>", "order of 12345678 parts"
+    ]
+
+
 def test_license_phrases_and_notices(spark, empty):
     rows = [(1, "Under the MIT-License, under the mit license"), (2, "cc by, NC"), (3, None), (3, None),
             (4, "This work is licensed under the GNU General Public License"), (5, "under the mit")]
