@@ -3,7 +3,7 @@
 E-mail addresses, IP addresses, card and phone numbers have exact patterns. Other identifiers
 (account names, keys, obscured addresses) are found by bootstrapping: contexts in which known
 identifiers stand are scored by how often they hold one, trusted contexts make the tokens
-in them known, and so on for a few turns over the whole corpus.
+in them known, and so on over the whole corpus until no context is added.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from orderlake.llm import text as tx
 from orderlake.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone")
-#: Turns of the graph scoring; a context is trusted from this many distinct known tokens and share.
-TURNS, SUPPORT, TRUST = 3, 3, 0.5
+#: A context is trusted from this many distinct known tokens and share.
+SUPPORT, TRUST = 3, 0.5
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -130,7 +130,7 @@ def trusted_contexts(extracted: DataFrame) -> DataFrame:
 
     Seeds are tokens that overlap a pattern match, and tokens of 32 or more hexadecimal digits, the
     form of keys. In each turn a context's trust is the share of its distinct tokens that are
-    known, and the tokens of trusted contexts become known.
+    known, and the tokens of trusted contexts become known. The turns end when one adds no context.
     """
     token = F.explode("tokens").alias("t")
     overlaps = F.exists("base", lambda b: (b["start"] < F.col("t.end")) & (b["end"] > F.col("t.start")))
@@ -138,7 +138,8 @@ def trusted_contexts(extracted: DataFrame) -> DataFrame:
         "t.context", "t.token", (overlaps | F.col("t.token").rlike("^[0-9a-fA-F]{32,}$")).alias("known")
     ).groupBy("context", "token").agg(F.max("known").alias("known"))
     edges = stored(edges, "pii-edges")
-    for _ in range(TURNS):
+    count, before = 0, -1
+    while count > before:
         known = edges.where("known").select("token").distinct().withColumn("is_known", F.lit(True))
         scored = edges.join(known, "token", "left").groupBy("context").agg(
             F.count("is_known").alias("hits"), F.count("*").alias("all")
@@ -151,6 +152,7 @@ def trusted_contexts(extracted: DataFrame) -> DataFrame:
         )
         last = edges.where(F.col("trusted")).select("context").distinct()
         edges = edges.drop("trusted")
+        count, before = last.count(), count
     return last
 
 

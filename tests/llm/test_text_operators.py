@@ -161,6 +161,15 @@ def test_known_numbers_and_addresses_teach_fields_and_prose(spark):
     ]
 
 
+def test_trust_reaches_contexts_far_from_a_known_key(spark):
+    # Made-up keys and account names; each field shares half of its names with the one before.
+    lines = [f'alpha = "{i:032x}"' for i in range(3)]
+    for turn, field in enumerate(("alpha", "beta", "gamma", "delta", "epsilon", "zeta")):
+        lines += [f'{field} = "user-{k}-{i}00"' for k in {max(0, turn - 1), turn} for i in range(3)]
+    clean = pii.redact(spark.createDataFrame([(1, "\n".join(lines))], "doc_id bigint, text string")).first().text
+    assert "user-" not in clean and clean.count("<identifier>") == len(lines)
+
+
 def test_license_phrases_and_notices(spark, empty):
     rows = [(1, "Under the MIT-License, under the mit license"), (2, "cc by, NC"), (3, None), (3, None),
             (4, "This work is licensed under the GNU General Public License"), (5, "under the mit")]
