@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, decontaminate, language, licenses, lm_score, near_duplicates, pii, quality, repeats
+from orderlake.llm import bpe, decontaminate, language, licenses, lm_score, near_duplicates, pii, quality, repeats, toxicity
 
 BYTE_BPE, BYTE_FALLBACK = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -90,3 +90,13 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Word, line and token measures of each document, and whether it is kept."""
     return quality.judge(_documents(spark, folder, "lang"), tokenizer_file(BYTE_FALLBACK)).drop("text", "lang")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; a quarter of them, chosen by id, is never learned from."""
+    docs = _documents(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.fit(docs.where(~held_out).join(labels, "doc_id"))
+    scored = toxicity.score(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
