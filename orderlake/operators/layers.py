@@ -93,8 +93,10 @@ def bronze_rows(
     sources: Sequence[str] | None = None,
     keep_undated: bool = False,
     extras: Sequence[str] = EXTRA_HEADERS,
+    files: DataFrame | None = None,
 ) -> DataFrame:
-    """Bronze rows of the current workbooks of every source folder (or the named ones).
+    """Bronze rows of the current workbooks of every source folder (or the named ones), or of
+    other `files`, such as `layered_versions`.
 
     Website-profile channels' headers are renamed before fields are read; Date is the
     native serial or the text read with the file's own format; Year and Month follow
@@ -104,7 +106,7 @@ def bronze_rows(
     columns to carry; only their cells are read, since de-duplicating repeated
     deliveries hashes every cell that is carried.
     """
-    files = select_sources(layered_files(lake), sources)
+    files = select_sources(layered_files(lake) if files is None else files, sources)
     cells = ["date_text", "date_serial", "order_ref", "status", "reason"]
     cells += [ROLE_COLUMNS[h] for h in extras]
     rows = with_text_formats(lake, sheet_rows_of(lake, files, cells=cells), files)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import layers, metrics, views
+from orderlake.operators import history, layers, metrics, views
 from orderlake.operators.metrics import METRIC_COLUMNS
 from orderlake.settings import MONTH, SOURCE, YEAR
 from orderlake.sources.raw import RawLake
@@ -192,3 +192,23 @@ def unknown_status_report(spark: SparkSession, raw_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .orderBy(SOURCE, F.desc("rows"), "Status")
     )
+
+
+def metric_restatements(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How each source-month's reported counts changed as workbooks came late or again."""
+    return history.metric_restatements(RawLake.read(spark, raw_dir))
+
+
+def status_progression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How order statuses moved between successive exports of the same workbook."""
+    return history.status_progression(RawLake.read(spark, raw_dir))
+
+
+def order_ledger(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One current record per order, from the newest workbook that mentions it."""
+    return history.order_ledger(history.order_states(RawLake.read(spark, raw_dir)))
+
+
+def overlapping_workbooks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of current workbooks that hold the same orders."""
+    return history.overlapping_workbooks(RawLake.read(spark, raw_dir))

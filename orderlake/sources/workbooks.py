@@ -109,6 +109,12 @@ def layered_files(lake: RawLake, readable_only: bool = True) -> DataFrame:
     return files.withColumn("Source", F.col("folder"))
 
 
+def layered_versions(lake: RawLake) -> DataFrame:
+    """Every readable version of the source folders' workbooks, replaced ones included."""
+    files = describe(lake, lake.workbooks).where("layered and readable")
+    return files.withColumn("Source", F.col("folder"))
+
+
 def has_header(name: str, website: Column | None = None) -> Column:
     """Does the file's header carry `name` (exactly), or its website alias when the
     file's profile renames headers?"""
