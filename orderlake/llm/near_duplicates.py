@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm import text as tx
@@ -19,7 +19,7 @@ from orderlake.llm.components import components
 from orderlake.llm.storage import stored
 
 SHINGLE, SIMILARITY = 5, 0.8
-REGISTERS, BAND = 128, 4
+REGISTERS, BAND = 128, 5
 #: Neighbouring register steps differ by this factor; the scale has 2^16 steps.
 STEP = 1.001
 TOP = 2**16 - 1
@@ -28,11 +28,9 @@ RATE = 20.0
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: A pair is dropped if its estimate lies this many standard errors below the wanted similarity.
 ERRORS = 6.0
-#: Members of a large bucket that all others are compared with in one turn.
-LEADERS = 16
-#: Pairs between groups, per member, up to which a bucket is compared in full; four times as many
-#: each turn, so that the turns end.
-PAIRS_EACH = 64
+#: Pairs between groups, per member, up to which a bucket is compared in full: one in the first turn,
+#: and so many times more in each one after it, so that the turns end.
+MORE_EACH_TURN = 4
 
 
 def _registers(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -143,11 +141,11 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle: i
 
 
 def _bands(classes: DataFrame) -> DataFrame:
-    """One row per class and band of registers: `bucket`, `id`."""
+    """One row per class and band of registers: `bucket`, `id`, `size` (number of shingles)."""
     width = 2 * BAND
     bands = F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)))
-    return classes.select("id", "registers", bands.alias("band")).select(
-        F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, F.lit(width))).alias("bucket"), "id"
+    return classes.select("id", F.col("n_shingles").cast("int").alias("size"), "registers", bands.alias("band")).select(
+        F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, F.lit(width))).alias("bucket"), "id", "size"
     )
 
 
@@ -158,9 +156,10 @@ def link(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY
     `shingle` words; a shorter text is one shingle. A text without words, or null, is linked with
     nothing. Equal sets are one class, so copies are never paired.
 
-    Members of a small bucket are all compared. In a large one they are first compared with a few
-    leaders, which joins most of a large group of copies; the next turn takes other leaders, until
-    few enough pairs between groups are left to compare them all. No pair across groups is skipped.
+    In each turn the members of a bucket are compared with one leader of it, which joins most of a
+    large group of copies; the next turn takes another leader, until few enough pairs between groups
+    are left to compare them all. So comparisons grow with a group's size and not its square, and no pair
+    across groups is skipped.
 
     Returns doc_id, n_shingles, component_id (least doc_id of the group) and kept (doc_id is that
     one). Rows with one doc_id count as one document and stay as many rows.
@@ -173,36 +172,34 @@ def link(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY
     bands = _bands(classes)
     shared = bands.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = stored(bands.join(shared.select("bucket"), "bucket"), "buckets").withColumn("component", F.col("id"))
+    long_enough = lambda one, other: F.least(one, other) >= similarity * F.greatest(one, other)
     groups, turn = None, 0
     while True:
+        leader = F.min_by(F.struct("id", "size", "component"), F.xxhash64("id", F.lit(turn)) if turn else F.col("id"))
         split = members.groupBy("bucket").agg(
-            F.count("*").alias("n"), F.min("component").alias("first"), F.max("component").alias("last"),
-        ).where(F.col("first") < F.col("last"))
+            F.count("*").alias("n"), F.min("component").alias("first"), F.max("component").alias("last"), leader.alias("leader"),
+        ).where("first < last").drop("first", "last")
+        per_group = members.groupBy("bucket", "component").agg(F.count("*").alias("part"))
+        within = per_group.groupBy("bucket").agg(F.sum(F.col("part") ** 2).alias("within"))
+        few = (F.col("n") ** 2 - F.col("within")) / 2 <= MORE_EACH_TURN**turn * F.col("n")
+        split = split.join(within, "bucket").select("bucket", "leader", few.alias("few"))
         open_buckets = stored(members.join(split, "bucket"), "open-buckets")
-        per_group = open_buckets.groupBy("bucket", "component", "n").agg(F.count("*").alias("size"))
-        crossing = per_group.groupBy("bucket", "n").agg(((F.first("n") ** 2 - F.sum(F.col("size") ** 2)) / 2).alias("pairs"))
-        small = crossing.where(F.col("pairs") <= PAIRS_EACH * 4**turn * F.col("n")).select("bucket")
-        one = open_buckets.select("bucket", "id", "component")
-        other = one.select("bucket", F.col("id").alias("b"), F.col("component").alias("b_component"))
-        all_pairs = one.join(small, "bucket").join(other, "bucket").where(
-            (F.col("id") < F.col("b")) & (F.col("component") != F.col("b_component"))
+        one = open_buckets.where("few").select("bucket", "id", "size", "component")
+        other = one.toDF("bucket", "b", "b_size", "b_component")
+        all_pairs = one.join(other, "bucket").where(
+            (F.col("id") < F.col("b")) & (F.col("component") != F.col("b_component")) & long_enough("size", "b_size")
         ).select(F.col("id").alias("a"), "b")
-        large = one.join(small, "bucket", "left_anti")
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("id", F.lit(turn)), "id")
-        leaders = large.withColumn("k", F.row_number().over(order)).where(F.col("k") <= LEADERS)
-        leaders = leaders.select("bucket", F.col("id").alias("leader"), F.col("component").alias("leader_component"))
-        led = large.join(leaders, "bucket").where(F.col("component") != F.col("leader_component")).select(
-            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")
+        large = open_buckets.where("not few")
+        led = large.where((F.col("component") != F.col("leader.component")) & long_enough("size", "leader.size")).select(
+            F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")
         )
-        pairs = all_pairs.union(led).distinct()
-        more = stored(_confirmed(pairs, classes, docs, shingle, similarity), "links")
+        more = stored(_confirmed(all_pairs.union(led).distinct(), classes, docs, shingle, similarity), "links")
         groups = components(more if groups is None else more.union(groups))
         if large.isEmpty():
             break
-        members = members.drop("component").join(groups, F.col("id") == F.col("node"), "left").select(
-            "bucket", "id", F.coalesce("component", "id").alias("component")
-        )
-        members = stored(members.join(small, "bucket", "left_anti"), "buckets")
+        members = stored(large.select("bucket", "id", "size").join(groups, F.col("id") == F.col("node"), "left").select(
+            "bucket", "id", "size", F.coalesce("component", "id").alias("component")
+        ), "buckets")
         turn += 1
     of_set = sketched.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min("doc_id").alias("id"))
     of_set = of_set.join(groups, F.col("id") == F.col("node"), "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
