@@ -37,28 +37,34 @@ NOTICES = [
     Notice("gpl", "this work is licensed under the gnu general public license", "gnu general public license"),
     Notice("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation", "gnu general public license"),
     Notice("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation", "gnu lesser general public license"),
+    Notice("agpl", "under the terms of the gnu affero general public license as published by the free software foundation", "gnu affero general public license"),
+    Notice("epl-2", "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0", "eclipse public license"),
+    Notice("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work", "waived all copyright and related or neighboring rights"),
+    Notice("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license", "creative commons attribution sharealike"),
     Notice("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     Notice("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", "apache license version 2"),
     Notice("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license", "creative commons attribution noncommercial"),
     Notice("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4"),
     Notice("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software released"),
 ]
-#: Rare words by which a notice is looked up, and the least share of its words that must agree.
-LOOKED_UP = 3
+#: The least share of a notice's words that must agree.
 COVERAGE = 0.6
 
 
 def _index(docs: DataFrame, notices: list[Notice]) -> DataFrame:
-    """Postings: `word_hash` of the rarest words of each notice, with their place in it."""
+    """Postings: `word_hash` of the rarest word of each notice's key phrase, with its place in the notice.
+
+    Wherever a notice counts, its key phrase stands in full, so this word finds every place."""
     rows = [(i, n.label, n.text.split(), n.key.split(), f" {n.text} ".split(f" {n.key} ")[0].split()) for i, n in enumerate(notices)]
     table = docs.sparkSession.createDataFrame(
         [(i, label, words, key, len(before)) for i, label, words, key, before in rows],
         "notice int, label string, words array<string>, key array<string>, key_place int",
     )
-    placed = table.select("*", F.posexplode("words").alias("place", "word")).withColumn("word_hash", F.xxhash64("word"))
+    keys = table.select("*", F.posexplode("key").alias("in_key", "word"))
+    placed = keys.withColumns({"place": F.col("key_place") + F.col("in_key"), "word_hash": F.xxhash64("word")})
     rarest = F.row_number().over(Window.partitionBy("notice").orderBy("n", "place"))
     rarity = with_rarity(docs, placed)
-    return placed.join(F.broadcast(rarity), "word_hash").withColumn("rank", rarest).where(F.col("rank") <= LOOKED_UP).select(
+    return placed.join(F.broadcast(rarity), "word_hash").withColumn("rank", rarest).where(F.col("rank") == 1).select(
         "notice", "label", "words", "key", "key_place", "place", "word_hash"
     )
 

@@ -26,10 +26,12 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: A token that could identify someone: at least eight signs with a digit among them.
-_TOKEN = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{8,}+")
-#: Digits in groups, as in phone and card numbers.
-_NUMBER = re.compile(r"(?<![A-Za-z0-9])\(?[0-9](?:[ ().-]{0,2}[0-9])++(?![A-Za-z0-9])")
+#: A token that could identify someone, if it has a digit: at least eight signs.
+_TOKEN = re.compile(r"[A-Za-z0-9_-]{8,}+")
+_DIGIT = re.compile("[0-9]")
+#: Digits in groups, as in phone and card numbers, unless a letter follows.
+_NUMBER = re.compile(r"(?<![A-Za-z0-9])\(?[0-9](?:[ ().-]{0,2}[0-9])++")
+_LETTER = re.compile("[A-Za-z]")
 #: The part of an obscured address after its local part, such as ` (at) example dot com`.
 _HIDDEN = re.compile(
     r"(?: ?[(\[{] ?(?:at|@) ?[)\]}] ?| at )[a-z0-9-]++(?:(?:\.| ?[(\[{] ?(?:dot|\.) ?[)\]}] ?| dot )[a-z0-9-]++)++", re.I
@@ -77,9 +79,9 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 def _candidates(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
     """Pattern matches, and apart from each other all else that has the shape of an identifier."""
-    spans = [match.span() for match in _TOKEN.finditer(text)] + _emails(text, _HIDDEN)
+    spans = [match.span() for match in _TOKEN.finditer(text) if _DIGIT.search(match[0])] + _emails(text, _HIDDEN)
     for match in _NUMBER.finditer(text):
-        if 7 <= sum(c.isdigit() for c in match[0]) <= 19:
+        if not _LETTER.match(text, match.end()) and 7 <= sum(c.isdigit() for c in match[0]) <= 19:
             spans.append(match.span())
     found, done = [], 0
     for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
@@ -191,24 +193,24 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Of overlapping spans the first counts, and the others go with it. All columns stay.
     """
-    contexts = trusted_contexts(stored(extract(docs.select("text")).select("base", "tokens"), "pii"))
     names = (*KINDS, "identifier")
-    shared = docs.sparkSession.sparkContext.broadcast(frozenset(r.context for r in contexts.toLocalIterator()))
-
-    def clean(text: str | None) -> str | None:
-        if text is None:
-            return None
-        base = base_spans(text)
-        learned = [(t["start"], len(KINDS), t["end"]) for t in _tokens(text, base) if t["context"] in shared.value]
-        parts, done, closed = [], 0, 0
-        for start, kind, end in sorted(base + learned):
-            if start >= closed:
-                parts += [text[done:start], f"<{names[kind]}>"]
-            done = closed = max(closed, end)
+
+    def clean(text: str | None, spans: list[dict] | None) -> str | None:
+        if not spans:
+            return text
+        parts, done = [], 0
+        for span in spans:
+            if span["start"] >= done:
+                parts += [text[done : span["start"]], f"<{names[span['kind']]}>"]
+            done = max(done, span["end"])
         return "".join([*parts, text[done:]])
 
-    def compute(column: pa.Array) -> list[pa.Array]:
-        return [pa.array([clean(text) for text in column.to_pylist()], pa.string())]
+    def compute(texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
+        return [pa.array(map(clean, texts.to_pylist(), spans.to_pylist()), pa.string())]
 
-    order = docs.columns
-    return tx.add_columns(docs, "text string", compute).select(*order)
+    whole = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("document"))
+    found = find(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"]).select("doc_id", "text_hash", "spans")
+    same = F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("document.text") == F.col("text_hash"))
+    marked = whole.join(found, same, "left").select("document", F.col("document.text").alias("text"), "spans")
+    cleaned = tx.add_columns(marked, "text string", compute, ("text", "spans"))
+    return cleaned.select(*(F.col("text") if name == "text" else F.col("document").getField(name).alias(name) for name in docs.columns))

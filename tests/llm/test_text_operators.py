@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -180,6 +181,20 @@ def test_license_phrases_and_notices(spark, empty):
     assert licenses.scan(empty).count() == 0
 
 
+def test_a_notice_is_found_by_its_key_phrase_whatever_words_it_lacks(spark):
+    rows = [(1, "Permission is hereby granted, free of charge, to any person obtaining a copy of this work"), (2, "granted free")]
+    found = {r.doc_id: r.labels for r in licenses.scan(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    # Twelve of the notice's twenty words stand at their place.
+    assert found == {1: "mit", 2: ""}
+
+
+def test_long_runs_of_signs_take_no_time():
+    start = time.monotonic()
+    for text in ("-" * 1_000_000, "1 " * 300_000 + "1a", "a_" * 300_000):
+        pii._candidates(text, [])
+    assert time.monotonic() - start < 5
+
+
 def test_scores_use_counts_of_other_texts(spark, empty):
     table = spark.createDataFrame([(1, "a b"), (2, "a b"), (3, "c d"), (4, None), (5, "a")], "doc_id bigint, text string")
     found = {r.doc_id: (r.n_pairs, r.score) for r in lm_score.score(table).collect()}
