@@ -28,9 +28,9 @@ RATE = 20.0
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: A pair is dropped if its estimate lies this many standard errors below the wanted similarity.
 ERRORS = 6.0
-#: Pairs between groups, per member, up to which a bucket is compared in full: one in the first turn,
-#: and so many times more in each one after it, so that the turns end.
-MORE_EACH_TURN = 4
+#: Pairs between groups, per member, up to which a bucket is compared in full: none in the first turn,
+#: one in the second, and so many times more in each one after it, so that the turns end.
+MORE_EACH_TURN = 2
 
 
 def _registers(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -156,9 +156,9 @@ def link(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY
     `shingle` words; a shorter text is one shingle. A text without words, or null, is linked with
     nothing. Equal sets are one class, so copies are never paired.
 
-    In each turn the members of a bucket are compared with one leader of it, which joins most of a
-    large group of copies; the next turn takes another leader, until few enough pairs between groups
-    are left to compare them all. So comparisons grow with a group's size and not its square, and no pair
+    In each turn a text is compared with the leader of one of its buckets, which joins most of a
+    large group of copies; the next turn takes other leaders, until few enough pairs between groups
+    are left in a bucket to compare them all. So comparisons grow with a group's size and not its square, and no pair
     across groups is skipped.
 
     Returns doc_id, n_shingles, component_id (least doc_id of the group) and kept (doc_id is that
@@ -181,8 +181,8 @@ def link(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY
         ).where("first < last").drop("first", "last")
         per_group = members.groupBy("bucket", "component").agg(F.count("*").alias("part"))
         within = per_group.groupBy("bucket").agg(F.sum(F.col("part") ** 2).alias("within"))
-        few = (F.col("n") ** 2 - F.col("within")) / 2 <= MORE_EACH_TURN**turn * F.col("n")
-        split = split.join(within, "bucket").select("bucket", "leader", few.alias("few"))
+        few = (F.col("n") ** 2 - F.col("within")) / 2 <= MORE_EACH_TURN ** (turn - 1) * F.col("n")
+        split = split.join(within, "bucket").select("bucket", "leader", (few if turn else F.lit(False)).alias("few"))
         open_buckets = stored(members.join(split, "bucket"), "open-buckets")
         one = open_buckets.where("few").select("bucket", "id", "size", "component")
         other = one.toDF("bucket", "b", "b_size", "b_component")
@@ -190,9 +190,9 @@ def link(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY
             (F.col("id") < F.col("b")) & (F.col("component") != F.col("b_component")) & long_enough("size", "b_size")
         ).select(F.col("id").alias("a"), "b")
         large = open_buckets.where("not few")
-        led = large.where((F.col("component") != F.col("leader.component")) & long_enough("size", "leader.size")).select(
-            F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")
-        )
+        led = large.where((F.col("component") != F.col("leader.component")) & long_enough("size", "leader.size")).groupBy("id").agg(
+            F.min("leader.id").alias("leader")
+        ).select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         more = stored(_confirmed(all_pairs.union(led).distinct(), classes, docs, shingle, similarity), "links")
         groups = components(more if groups is None else more.union(groups))
         if large.isEmpty():
