@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import bpe, decontaminate, near_duplicates, pii, quality
 from orderlake.llm.queries import BYTE_BPE, BYTE_FALLBACK, tokenizer_file
-from orderlake.llm.storage import stored
+from orderlake.storage import stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
