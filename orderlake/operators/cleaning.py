@@ -24,6 +24,7 @@ from orderlake.settings import (
     WEBSITE_ALIASES,
     YEAR,
 )
+from orderlake.sources.raw import SourceRule
 
 # Field name in DataFrames for each standard header spelling.
 _FIELD = {h: FIELD_NAMES.get(h, h) for h in STANDARD_ORDER}
@@ -81,6 +82,27 @@ def drop_test_orders(df: DataFrame, profile: Column, order_id: str = ORDER_ID) -
     return df.where(~(marketplace & is_test_order(F.col(order_id))))
 
 
+def transform_sources(df: DataFrame, rules: Mapping[str, SourceRule]) -> DataFrame:
+    """Give the columns of each source with a rule their new values; columns that `df` lacks are left
+    out, and rows of other sources stay as they are."""
+    changed: dict[str, Column] = {}
+    for source, rule in rules.items():
+        for name, value in rule.transform.items():
+            if name in df.columns:
+                new = F.expr(value).cast(df.schema[name].dataType)
+                changed[name] = F.when(F.lower(SOURCE) == source.lower(), new).otherwise(changed.get(name, F.col(name)))
+    return df.withColumns(changed) if changed else df
+
+
+def validate_sources(df: DataFrame, rules: Mapping[str, SourceRule]) -> DataFrame:
+    """Drop rows that don't meet the condition of their own source."""
+    for source, rule in rules.items():
+        if rule.keep:
+            other = F.coalesce(F.lower(SOURCE) != source.lower(), F.lit(True))
+            df = df.where(other | F.coalesce(F.expr(rule.keep), F.lit(False)))
+    return df
+
+
 def drop_empty_rows(df: DataFrame, cells: Iterable[str]) -> DataFrame:
     """Drop rows whose data cells are all null ('' counts as a value). Judged on the
     data cells only, before any source or lineage column could make a row look full."""

@@ -22,7 +22,9 @@ from orderlake.operators.cleaning import (
     is_test_order,
     required_columns,
     standard_columns,
+    transform_sources,
     valid_date_filter,
+    validate_sources,
 )
 from orderlake.functions.status import normalize_status
 from orderlake.settings import (
@@ -125,7 +127,7 @@ def bronze_rows(
         F.col("file_id").alias("_file_id"),
         F.col("sheet").alias("_sheet"),
     )
-    out = add_year_month(out)
+    out = add_year_month(transform_sources(out, lake.rules))
     if not keep_undated:
         out = out.where(F.col(DATE).isNotNull())
     return out.select(*BRONZE_COLUMNS, *extras, *LINEAGE)
@@ -156,6 +158,7 @@ def silver_rows(
         df = df.withColumn(STATUS_NORMALIZED, normalize_status(F.col(STATUS), "no_trim", lake.statuses))
     df = valid_date_filter(df)
     df = drop_test_orders(df, lake.profile_of(F.col(SOURCE)))
+    df = validate_sources(df, lake.rules)
     std = standard_columns(df)
     lineage = [c for c in LINEAGE if keep_lineage and c in df.columns]
     return df.select(*std.columns, *lineage) if lineage else std

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.status import rate
@@ -19,6 +19,7 @@ from orderlake.settings import (
     DATE,
     DELIVERED,
     FAILED,
+    GUEST_BUYER,
     MONTH,
     ORDER_ID,
     REASON,
@@ -137,6 +138,50 @@ def period_calendar(metrics: DataFrame, source: str | None = None) -> DataFrame:
     )
 
 
+def revenue_by_province(orders: DataFrame) -> DataFrame:
+    """Per delivery province, across sources: orders, gross and delivered value (0 when no row has an
+    Amount) and delivery rate. Orders without a province are left out."""
+    delivered = F.col(STATUS_NORMALIZED) == DELIVERED
+    value = lambda amount: F.coalesce(F.sum(amount), F.lit(0.0))
+    out = orders.where(F.col("Province") != "").groupBy("Province").agg(
+        F.count(F.lit(1)).alias("orders"),
+        value(F.col("Amount")).alias("gross_value"),
+        value(F.when(delivered, F.col("Amount"))).alias("delivered_value"),
+        F.count_if(delivered).alias("delivered"),
+    )
+    return out.withColumn("delivery_rate", rate("delivered", "orders")).drop("delivered").orderBy("Province")
+
+
+def sku_mix_by_month(orders: DataFrame, k: int = 8) -> DataFrame:
+    """The k SKUs with the most orders of each source and month (ties: smaller SKU first), and their
+    share in percent of that source-month's orders with a SKU.
+
+    Orders are counted per SKU first, so a best-seller is combined before the shuffle, and
+    the ranking sees one row per SKU."""
+    month = (SOURCE, YEAR, MONTH)
+    counts = orders.where(F.col("SKU") != "").groupBy(*month, "SKU").agg(F.count(F.lit(1)).alias("orders"))
+    totals = counts.groupBy(*month).agg(F.sum("orders").alias("total"))
+    place = F.row_number().over(Window.partitionBy(*month).orderBy(F.desc("orders"), "SKU"))
+    top = counts.withColumn("rank", place).where(F.col("rank") <= k)
+    return top.join(totals, list(month)).select(
+        *month, "rank", "SKU", "orders", (F.col("orders") / F.col("total") * 100).alias("share")
+    ).orderBy(*month, "rank")
+
+
+def buyer_repeat_rate(orders: DataFrame, guest: int = GUEST_BUYER) -> DataFrame:
+    """Per source and month: orders with a known buyer, and how many of them come from buyers who
+    ordered from the source in an earlier month. The shared `guest` account is no buyer.
+
+    A buyer's orders are counted per month first, so that the search for the first month sees at most one row a month."""
+    counts = orders.where(F.col("Buyer") != guest).groupBy(SOURCE, "Buyer", YEAR, MONTH).agg(F.count(F.lit(1)).alias("orders"))
+    month = F.struct(YEAR, MONTH)
+    first = F.min(month).over(Window.partitionBy(SOURCE, "Buyer"))
+    out = counts.withColumn("again", month > first).groupBy(SOURCE, YEAR, MONTH).agg(
+        F.sum("orders").alias("buyer_orders"), F.sum(F.when(F.col("again"), F.col("orders")).otherwise(0)).alias("repeat_orders")
+    )
+    return out.withColumn("repeat_rate", rate("repeat_orders", "buyer_orders")).orderBy(SOURCE, YEAR, MONTH)
+
+
 def order_value_by_month(orders: DataFrame, amount: str = "Amount") -> DataFrame:
     """Gross, delivered and refunded value, average order value and priced orders per
     (Source, Year, Month). Sums are 0 when nothing qualifies; the average is null."""

@@ -71,6 +71,21 @@ def order_value_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return metrics.order_value_by_month(gold_orders(spark, raw_dir, ("Amount",)))
 
 
+def revenue_by_province(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order value and delivery rate per delivery province."""
+    return metrics.revenue_by_province(gold_orders(spark, raw_dir, ("Amount", "Province")))
+
+
+def sku_mix_by_month(spark: SparkSession, raw_dir: str, k: int = 8) -> DataFrame:
+    """The best-selling SKUs of each source-month with their share of its orders."""
+    return metrics.sku_mix_by_month(gold_orders(spark, raw_dir, ("SKU",)), k)
+
+
+def buyer_repeat_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of each source-month's orders that come from buyers seen in earlier months."""
+    return metrics.buyer_repeat_rate(gold_orders(spark, raw_dir, ("Buyer",)))
+
+
 def approx_distinct_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Estimated distinct order ids beside the row count per source-month."""
     return metrics.approx_distinct_orders(gold_orders(spark, raw_dir))

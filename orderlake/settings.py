@@ -112,6 +112,9 @@ FIELD_NAMES: dict[str, str] = {
 # Extra header columns carried through the layers, in this order.
 EXTRA_HEADERS = ("Amount", "Buyer", "SKU", "Tracking", "Province", "Note")
 
+# The account that guest checkouts of all buyers share.
+GUEST_BUYER = 900000000000001
+
 # Data cells of a decoded row; a row whose cells are all null is blank.
 DATA_CELLS = (
     "date_text", "date_serial", "order_ref", "status", "reason", "amount",

@@ -10,7 +10,7 @@ queues the runs. Everything downstream reads these four tables.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,11 +38,23 @@ class Channel:
     active: bool
 
 
+@dataclass(frozen=True)
+class SourceRule:
+    """What a source needs beyond the rules of its profile, as SQL expressions.
+
+    `transform` gives new values to columns of its bronze rows, before any trimming. `keep` is a
+    condition on its cleaned rows; those for which it is false or null are dropped."""
+
+    transform: Mapping[str, str] = field(default_factory=dict)
+    keep: str | None = None
+
+
 @dataclass
 class RawLake:
     """Handles on the raw tables of one lake; all DataFrames are lazy scans.
 
-    `statuses` maps status spellings to categories in place of the built-in dictionary."""
+    `statuses` maps status spellings to categories in place of the built-in dictionary. `rules`
+    holds the rules of single sources by folder name, in any case."""
 
     spark: SparkSession
     workbooks: DataFrame
@@ -50,9 +62,16 @@ class RawLake:
     channels_frame: DataFrame
     refresh_requests: DataFrame | None = None
     statuses: Mapping[str, str] | None = None
+    rules: Mapping[str, SourceRule] = field(default_factory=dict)
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str, statuses: Mapping[str, str] | None = None) -> RawLake:
+    def read(
+        cls,
+        spark: SparkSession,
+        root: str,
+        statuses: Mapping[str, str] | None = None,
+        rules: Mapping[str, SourceRule] | None = None,
+    ) -> RawLake:
         """Read the raw tables stored as `<root>/<table>.parquet`."""
         def table(name: str) -> DataFrame:
             return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -64,6 +83,7 @@ class RawLake:
             channels_frame=table("channels"),
             refresh_requests=table("refresh_requests"),
             statuses=statuses,
+            rules=rules or {},
         )
 
     @cached_property
