@@ -209,7 +209,8 @@ def standard_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def required_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per source, the required columns its table lacks and gets as nulls."""
+    """Per source, the required columns its table lacks and gets as nulls. A source whose workbooks
+    are all unreadable has an empty table of dates, Source and period."""
     lake = _lake(spark, raw_dir)
     files = _renamed(layered_files(lake))
     optional = ["Order ID", "Status", "Reason cancelled"]
@@ -220,7 +221,7 @@ def required_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
         .groupBy(SOURCE)
         .agg(F.collect_set("name").alias("present"))
     )
-    sources = files.select(SOURCE).distinct().join(names, SOURCE, "left")
+    sources = layered_files(lake, readable_only=False).select(SOURCE).distinct().join(names, SOURCE, "left")
     present = F.coalesce(F.col("present"), F.array().cast("array<string>"))
     have = F.concat(
         F.array(*[F.lit(c) for c in ("Date", "Source", "Year", "Month")]),
@@ -247,11 +248,10 @@ def source_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def header_names(lake: RawLake) -> list[str]:
-    """Distinct header names of the current readable workbooks (file metadata only)."""
-    names = (
-        catalog(lake).where("readable").select(F.explode("header").alias("h")).distinct().collect()
-    )
-    return sorted(r.h for r in names)
+    """Distinct header names of the current readable workbooks that carry a known role, in any padding."""
+    known = unicode_trim(F.col("h")).isin([*ROLE_COLUMNS, *WEBSITE_ALIASES])
+    names = catalog(lake).where("readable").select(F.explode("header").alias("h")).where(known).distinct()
+    return sorted(r.h for r in names.collect())
 
 
 def _role_of(name: str) -> str | None:
