@@ -121,23 +121,29 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle: i
     likely = stored(_likely(sized, similarity), "likely-pairs")
     wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
-    def shingles(column: pa.Array) -> list[pa.Array]:
-        sets = []
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    texts = stored(texts, "candidate-texts")
+    of = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
+    percent = round(100 * similarity)
+
+    def sets(column: pa.Array) -> list[np.ndarray]:
+        found = []
         for block in tx.blocks(column):
             rows, hashes = _sets(block, shingle, tx.SPACES)
-            sets.append((np.bincount(rows, minlength=block.last - block.first), hashes.view(np.int64)))
-        sizes, values = map(np.concatenate, zip(*sets)) if sets else (np.zeros(0, int), np.zeros(0, np.int64))
-        return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(values))]
-
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
-    sets = tx.add_columns(texts, "shingles array<bigint>", shingles).select("doc_id", "shingles").dropDuplicates(["doc_id"])
-    sets = stored(sets, "shingle-sets")
-    of = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    percent = round(100 * similarity)
-    return likely.join(of("b"), "b").join(of("a"), "a").where(
-        100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)
-    ).select("a", "b")
+            found += np.split(hashes, np.cumsum(np.bincount(rows, minlength=block.last - block.first))[:-1])
+        return found
+
+    def compare(batches):
+        for batch in (batch.slice(i, tx.STEP_ROWS) for batch in batches for i in range(0, len(batch), tx.STEP_ROWS)):
+            leaders = batch["a_text"].dictionary_encode()  # a leader's text stands in many rows
+            known, alike = sets(leaders.dictionary), []
+            for at, members in zip(leaders.indices.to_pylist(), sets(batch["b_text"])):
+                both = len(np.intersect1d(known[at], members, assume_unique=True))
+                alike.append(100 * both >= percent * (len(known[at]) + len(members) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    pairs = likely.join(of("b"), "b").join(of("a"), "a").select("a", "b", "a_text", "b_text")
+    return pairs.mapInArrow(compare, "a bigint, b bigint")
 
 
 def _bands(classes: DataFrame) -> DataFrame:
