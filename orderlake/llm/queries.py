@@ -74,9 +74,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts per kind and all spans."""
     found = pii.find(_documents(spark, folder))
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for k, kind in enumerate(pii.KINDS)
-    ]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{kind}") for k, kind in enumerate(pii.KINDS)]
     return found.select(
         "doc_id", *counts, F.sha2(pii.joined_spans(F.col("base")), 256).alias("base_sha256"), pii.joined_spans(F.col("spans")).alias("spans")
     )

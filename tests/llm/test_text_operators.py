@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, chat, decontaminate, language, licenses, lm_score, near_duplicates, pii, quality, repeats
+from orderlake.llm import bpe, chat, decontaminate, language, licenses, lm_score, near_duplicates, pii, quality, queries, repeats
 from orderlake.llm.components import components
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -142,6 +142,14 @@ def test_personal_data_patterns_match_plain_expressions():
         assert [span for span in pii.base_spans(text) if span[1] < 2] == expected
 
 
+def test_personal_data_is_counted_by_kind_wherever_it_stands(spark, scratch):
+    # Made-up addresses and numbers.
+    text = "+1 555 010 0001, ann@example.com bob@example.com 10.0.0.1, 4111 1111 1111 1111 eve@example.com"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in queries.personal_data(spark, scratch).collect()}
+    assert found == {1: (3, 1, 1, 1), 2: (0, 0, 0, 0)}
+
+
 def test_identifiers_are_learned_from_their_context_and_redacted(spark):
     # Made-up keys and mail addresses.
     rows = [(i, f'key = "{i:032x}" and more') for i in range(5)] + [(9, 'key = "user-00417" by ann@example.com'), (10, None), (11, "size = 12345678")]
