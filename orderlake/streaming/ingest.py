@@ -36,7 +36,7 @@ from orderlake.settings import (
 )
 from orderlake.sources.raw import RawLake
 from orderlake.sources.workbooks import current_versions, describe
-from orderlake.storage import path_exists, run_folder
+from orderlake.storage import is_folder, path_exists, run_folder
 
 WORKBOOK_SCHEMA = (
     "file_id bigint, path string, size_bytes bigint, modified_at timestamp_ntz, "
@@ -187,6 +187,12 @@ def workbook_stream(
     return reader.parquet(folder)
 
 
+def listing_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The stored workbook listing of `raw_dir` as a stream, be it one file or a folder of files."""
+    listing = f"{raw_dir.rstrip('/')}/workbooks.parquet"
+    return workbook_stream(spark, listing) if is_folder(spark, listing) else workbook_stream(spark, raw_dir, "workbooks.parquet")
+
+
 def run_ingest(lake: RawLake, stream: DataFrame, root: str) -> WorkbookIngest:
     """Process everything available on `stream` into `root` and stop; a rerun with the
     same root resumes from its checkpoint."""
@@ -205,7 +211,7 @@ def incremental_workbook_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stream the workbook listing through the upserting ingest and return the live
     silver rows with their workbook path."""
     lake = RawLake.read(spark, raw_dir)
-    sink = run_ingest(lake, workbook_stream(spark, raw_dir, "workbooks.parquet"),
+    sink = run_ingest(lake, listing_stream(spark, raw_dir),
                       run_folder(spark, "ingest"))
     return sink.current_rows(spark)
 
@@ -214,7 +220,7 @@ def streaming_monthly_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stream the workbook listing and return the continuously maintained monthly
     per-source metrics."""
     lake = RawLake.read(spark, raw_dir)
-    sink = run_ingest(lake, workbook_stream(spark, raw_dir, "workbooks.parquet"),
+    sink = run_ingest(lake, listing_stream(spark, raw_dir),
                       run_folder(spark, "stream-metrics"))
     return spark.read.parquet(sink.metrics_path).select(
         SOURCE, YEAR, MONTH, "total_orders", "delivered", "cancelled", "returned", "failed",

@@ -6,7 +6,7 @@ from lake_fixture import small_lake
 from pyspark.sql import functions as F
 
 from orderlake.operators import layers, metrics
-from orderlake.streaming.ingest import run_ingest, workbook_stream
+from orderlake.streaming.ingest import run_ingest, streaming_monthly_metrics, workbook_stream
 
 
 def _sorted(df):
@@ -37,3 +37,14 @@ def test_versions_arriving_in_batches_match_the_batch_layers(spark, scratch):
     live = sorted(map(tuple, sink.current_metrics(spark).select("Source", "Year", "Month", "total_orders").collect()))
     batch = sorted(map(tuple, metrics.monthly_by_source(expected).select("Source", "Year", "Month", "total_orders").collect()))
     assert live == batch
+
+
+def test_a_listing_of_several_files_is_streamed_whole(spark, scratch):
+    lake = small_lake(spark)
+    requests = spark.createDataFrame([], "request_id bigint")
+    tables = {"workbooks": lake.workbooks.repartition(3), "sheet_rows": lake.sheet_rows, "channels": lake.channels_frame, "refresh_requests": requests}
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    found = {(r.Source, r.Year, r.Month): r.total_orders for r in streaming_monthly_metrics(spark, scratch).collect()}
+    expected = {(r.Source, r.Year, r.Month): r.total_orders for r in metrics.monthly_by_source(layers.orders(lake)).collect()}
+    assert found == expected and found
