@@ -64,3 +64,17 @@ def test_layers_refresh_one_source_and_rerun(spark, scratch):
     assert parquet_lake_scan(spark, f"{scratch}/nothing-here").count() == 0
     only = parquet_lake_scan(spark, paths.bronze, ["webstore"])
     assert {r.Source for r in only.collect()} == {"webstore"}
+
+
+def test_publishing_per_source_computes_the_rows_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([("web shop", 2024, 1), ("outlet", 2024, 2)], "Source string, Year int, Month int").coalesce(1)
+    per_source_write(rows.mapInArrow(count, rows.schema), f"{scratch}/once")
+    assert seen.value == 2
+    assert sorted(r.dataset for r in spark.read.parquet(f"{scratch}/once").collect()) == ["all_sources", "all_sources", "outlet", "web_shop"]
