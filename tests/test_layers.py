@@ -8,6 +8,7 @@ from lake_fixture import small_lake
 
 from orderlake.operators import layers, metrics
 from orderlake.sources.scan import folder_source_scan, tolerant_scan
+from orderlake.sources.workbooks import layered_files, sheet_rows_of
 
 
 def _key(t):
@@ -95,3 +96,11 @@ def test_results_do_not_depend_on_partitioning(spark):
     base = sorted(metrics.monthly_by_source(layers.orders(lake)).collect())
     lake.sheet_rows = lake.sheet_rows.repartition(7)
     assert sorted(metrics.monthly_by_source(layers.orders(lake)).collect()) == base
+
+
+def test_sheet_rows_are_shuffled_by_their_file_only(spark):
+    lake = small_lake(spark)
+    rows = sheet_rows_of(lake, layered_files(lake), cells=("date_text", "order_ref"), text_formats=True)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert keys and not any("order_ref" in key for key in keys)
