@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.functions import dates
 from orderlake.functions import (
     chosen_format,
     format_fits,
@@ -104,3 +105,10 @@ def test_fallback_reads_iso_timestamps_only(spark):
     name, dates = _parse(spark, ["2024-03-05T10:30:00", "2024-03-05 10:30", "45304", "2024-02-30T00:00"])
     assert name == "fallback"
     assert dates == [dt.datetime(2024, 3, 5, 10, 30), dt.datetime(2024, 3, 5, 10, 30), None, None]
+
+
+def test_one_replacement_reads_all_text_formats(spark, capsys):
+    # With one replacement for each format the generated code is too large to be compiled.
+    rows = spark.range(1).select(F.col("id").cast("string").alias("text"), F.col("id").cast("int").alias("format"))
+    rows.select(dates.parse_with_format("text", "format").alias("date")).explain()
+    assert capsys.readouterr().out.count("regexp_replace(") == 1
