@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from lake_fixture import small_lake
 
 from orderlake.operators import layers, metrics
+from orderlake.sources import raw
 from orderlake.sources.scan import folder_source_scan, tolerant_scan
 from orderlake.sources.workbooks import layered_files, sheet_rows_of
 
@@ -104,3 +106,10 @@ def test_sheet_rows_are_shuffled_by_their_file_only(spark):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     keys = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(" in line]
     assert keys and not any("order_ref" in key for key in keys)
+
+
+def test_partitions_follow_the_number_of_sheet_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(raw, "ROWS_PER_TASK", 3)
+    lake = small_lake(spark)
+    sheet_rows_of(lake, layered_files(lake)).explain()
+    assert re.search(r"hashpartitioning\(file_id#\d+L, 6\)", capsys.readouterr().out)
