@@ -45,6 +45,6 @@ def migrate(spark: SparkSession, tree: str, root: str) -> DataFrame:
     """Store the rows of an old silver tree as the silver and gold layers below `root`, and return the
     gold orders. The tree stays as it is; a second run stores the same rows again."""
     paths = LakePaths(root)
-    partitioned_parquet_write(monthly_tree_scan(spark, tree), paths.silver, LAYER_KEYS)
+    partitioned_parquet_write(monthly_tree_scan(spark, tree), paths.silver, LAYER_KEYS, together=True)
     build_gold(spark, paths, STORED_SILVER)
     return parquet_lake_scan(spark, paths.gold, schema=STORED_SILVER)
