@@ -10,11 +10,12 @@ from orderlake.operators.metrics import COUNT_COLUMNS, five_counts
 from orderlake.settings import DATE, MONTH, ORDER_ID, REASON, SOURCE, STATUS_NORMALIZED, YEAR
 from orderlake.sources.raw import RawLake
 from orderlake.sources.workbooks import layered_versions
+from orderlake.storage import stored
 
 
-def _version_rows(lake: RawLake) -> DataFrame:
-    """Silver rows of every readable version, replaced ones included, with their `_file_id`."""
-    bronze = layers.bronze_rows(lake, extras=(), files=layered_versions(lake))
+def _version_rows(lake: RawLake, versions: DataFrame | None = None) -> DataFrame:
+    """Silver rows of every readable version, replaced ones included, or of the given ones, with their `_file_id`."""
+    bronze = layers.bronze_rows(lake, extras=(), files=layered_versions(lake) if versions is None else versions)
     return layers.silver_rows(lake, bronze, keep_lineage=True)
 
 
@@ -62,13 +63,23 @@ def status_progression(lake: RawLake) -> DataFrame:
     share in percent of the orders with that Source and from_status.
     """
     by_path = Window.partitionBy("path").orderBy("modified_at", "file_id")
-    following = layered_versions(lake).select("file_id", F.lead("file_id").over(by_path).alias("next")).where("next is not null")
-    statuses = _version_rows(lake).where(_has_id()).groupBy(F.col("_file_id").alias("file_id"), SOURCE, ORDER_ID).agg(
-        F.max_by(STATUS_NORMALIZED, "_row_no").alias("status")
-    )
-    earlier = statuses.join(following, "file_id").select(SOURCE, ORDER_ID, "next", F.col("status").alias("from_status"))
-    later = statuses.select(F.col("file_id").alias("next"), ORDER_ID, F.col("status").alias("to_status"))
-    moved = earlier.join(later, ["next", ORDER_ID]).groupBy(SOURCE, "from_status", "to_status").agg(F.count(F.lit(1)).alias("orders"))
+    versions = layered_versions(lake).withColumn("next", F.lead("file_id").over(by_path)).withColumn("previous", F.lag("file_id").over(by_path))
+    compared = versions.where("next is not null or previous is not null")
+    statuses = _version_rows(lake, compared.drop("next", "previous")).where(_has_id()).groupBy(
+        F.col("_file_id").alias("file_id"), SOURCE, ORDER_ID
+    ).agg(F.struct(F.max_by(STATUS_NORMALIZED, "_row_no").alias("status")).alias("state"))
+    # Each status meets that of the version before it under its own file, and that of the next one under the next file.
+    none = F.lit(None).cast("struct<status: string>")
+    ends = F.explode(F.array(
+        F.struct(F.col("file_id").alias("later"), none.alias("before"), F.col("state").alias("after")),
+        F.struct(F.col("next").alias("later"), F.col("state").alias("before"), none.alias("after")),
+    ))
+    met = statuses.join(compared.select("file_id", "next"), "file_id").select(SOURCE, ORDER_ID, ends.alias("end")).select(
+        SOURCE, ORDER_ID, "end.*"
+    ).where("later is not null").groupBy("later", SOURCE, ORDER_ID).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    moved = met.where("before is not null and after is not null").groupBy(
+        SOURCE, F.col("before.status").alias("from_status"), F.col("after.status").alias("to_status")
+    ).agg(F.count(F.lit(1)).alias("orders"))
     return moved.withColumn("share", F.col("orders") / F.sum("orders").over(Window.partitionBy(SOURCE, "from_status")) * 100)
 
 
