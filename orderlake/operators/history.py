@@ -115,20 +115,26 @@ def overlapping_workbooks(lake: RawLake) -> DataFrame:
     """Pairs of current workbooks, also of different sources, that hold the same orders.
 
     Orders that stand in the same set of workbooks are counted together before pairs are made, so copied
-    exports give one pair and not one per order.
+    exports give one pair and not one per order. These counts are stored, and so the rows are read only once.
 
     Returns path_a < path_b, shared_orders, orders_a, orders_b (distinct ids of each) and overlap, the percentage of the
     smaller workbook's orders that both hold.
     """
-    held = layers.orders(lake, keep_lineage=True).where(_has_id()).select(F.col("_source_path").alias("path"), ORDER_ID).distinct()
-    sizes = held.groupBy("path").agg(F.count(F.lit(1)).alias("orders"))
-    sets = held.groupBy(ORDER_ID).agg(F.array_sort(F.collect_list("path")).alias("paths")).where(F.size("paths") > 1)
-    weighed = sets.groupBy("paths").agg(F.count(F.lit(1)).alias("orders"))
-    firsts = weighed.select("paths", "orders", F.posexplode("paths").alias("at", "path_a"))
-    others = F.explode(F.slice("paths", F.col("at") + 2, F.size("paths")))
-    pairs = firsts.select("path_a", others.alias("path_b"), "orders").groupBy("path_a", "path_b").agg(F.sum("orders").alias("shared_orders"))
-    side = lambda name: sizes.select(F.col("path").alias(f"path_{name}"), F.col("orders").alias(f"orders_{name}"))
-    return pairs.join(side("a"), "path_a").join(side("b"), "path_b").select(
-        "path_a", "path_b", "shared_orders", "orders_a", "orders_b",
-        (F.col("shared_orders") / F.least("orders_a", "orders_b") * 100).alias("overlap"),
+    held = layers.orders(lake, keep_lineage=True).where(_has_id()).select(F.col("_file_id").alias("file_id"), ORDER_ID).distinct()
+    # Ids are dealt by their number: short rows shrink so much in a shuffle that its bytes don't tell what a task holds.
+    sets = held.repartition(lake.row_partitions, ORDER_ID).groupBy(ORDER_ID).agg(F.array_sort(F.collect_list("file_id")).alias("files"))
+    weighed = stored(sets.groupBy("files").agg(F.count(F.lit(1)).alias("orders")), "workbook-sets")
+    sizes = weighed.select(F.explode("files").alias("file_id"), "orders").groupBy("file_id").agg(F.sum("orders").alias("orders"))
+    books = sizes.join(lake.workbooks.select("file_id", "path"), "file_id")
+    firsts = weighed.where(F.size("files") > 1).select("files", "orders", F.posexplode("files").alias("at", "one"))
+    others = F.explode(F.slice("files", F.col("at") + 2, F.size("files")))
+    pairs = firsts.select("one", others.alias("other"), "orders").groupBy("one", "other").agg(F.sum("orders").alias("shared_orders"))
+    side = lambda name: books.select(F.col("file_id").alias(name), F.struct("path", "orders").alias(f"{name}_book"))
+    books_of = ("one_book", "other_book")
+    return pairs.join(side("one"), "one").join(side("other"), "other").select(
+        F.least(*books_of).alias("a"), F.greatest(*books_of).alias("b"), "shared_orders"
+    ).select(
+        F.col("a.path").alias("path_a"), F.col("b.path").alias("path_b"), "shared_orders",
+        F.col("a.orders").alias("orders_a"), F.col("b.orders").alias("orders_b"),
+        (F.col("shared_orders") / F.least("a.orders", "b.orders") * 100).alias("overlap"),
     )
