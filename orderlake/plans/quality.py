@@ -67,19 +67,20 @@ def late_orders_report(spark: SparkSession, raw_dir: str, late_after_days: int =
     after the month closed, and the largest delay in whole days (0 if none was late).
     Arrival is the modification time of the row's current workbook version."""
     lake = RawLake.read(spark, raw_dir)
-    silver = layers.orders(lake, keep_lineage=True)
+    # A workbook's orders of one month are equally late, so they are counted before the join.
+    counts = layers.orders(lake, keep_lineage=True).groupBy("_source_path", SOURCE, YEAR, MONTH).agg(F.count(F.lit(1)).alias("orders"))
     arrivals = current_versions(lake.workbooks).select(
         F.col("path").alias("_source_path"), F.col("modified_at").alias("_arrival")
     )
-    rows = silver.join(arrivals, "_source_path")
+    rows = counts.join(arrivals, "_source_path")
     month_end = F.make_timestamp_ntz(YEAR, MONTH, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     month_end = F.timestamp_add("MONTH", F.lit(1), month_end)
     delay = F.col("_arrival") - month_end  # of zoneless times, so no clock change counts
     return (
         rows.groupBy(SOURCE, YEAR, MONTH)
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(delay > F.make_dt_interval(F.lit(late_after_days))).alias("late_rows"),
+            F.sum("orders").alias("rows"),
+            F.sum(F.when(delay > F.make_dt_interval(F.lit(late_after_days)), F.col("orders")).otherwise(0)).alias("late_rows"),
             F.greatest(F.extract(F.lit("DAY"), F.max(delay)), F.lit(0)).cast("long").alias("max_delay_days"),
         )
         .orderBy(SOURCE, YEAR, MONTH)
