@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from lake_fixture import small_lake
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from orderlake.operators import layers
@@ -78,3 +79,21 @@ def test_publishing_per_source_computes_the_rows_once(spark, scratch):
     per_source_write(rows.mapInArrow(count, rows.schema), f"{scratch}/once")
     assert seen.value == 2
     assert sorted(r.dataset for r in spark.read.parquet(f"{scratch}/once").collect()) == ["all_sources", "all_sources", "outlet", "web_shop"]
+
+
+def test_clustered_rows_are_written_without_a_sort(spark, scratch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+
+    def open_files(batches):
+        for batch in batches:
+            yield batch.assign(v=TaskContext.get().getLocalProperty(setting))
+
+    # More months than a task may keep open, and each comes back after the others.
+    rows = spark.range(0, 400, 1, 1).selectExpr("cast(id % 100 as int) as Year", "1 as Month", "'' as v")
+    rows = rows.mapInPandas(open_files, rows.schema)
+    assert partitioned_parquet_write(rows, f"{scratch}/together", together=True) == 400
+    found = spark.read.parquet(f"{scratch}/together")
+    assert [r.v for r in found.select(F.col("v").cast("int")).distinct().collect()] == [64]
+    assert found.groupBy("Year").count().where("count = 4").count() == 100
+    assert spark.conf.get(setting) == before
