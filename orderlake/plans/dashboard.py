@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import metrics, views
 from orderlake.operators.views import month_idx
 from orderlake.plans.analytics import gold_orders
-from orderlake.settings import ALL_SOURCES, MONTH, SOURCE, YEAR
+from orderlake.settings import ALL_SOURCES, MONTH, REASON, SOURCE, STATUS_NORMALIZED, YEAR
 from orderlake.storage import run_folder, stored
 
 Period = tuple[int, int]
@@ -31,14 +31,17 @@ def _panel(df: DataFrame, section: str, order: Column | None = None) -> DataFram
     )
 
 
-def _metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+def _metrics(orders: DataFrame) -> DataFrame:
     """The monthly metrics, stored so that the panels don't each compute them from the orders."""
-    return stored(metrics.metrics_with_all(gold_orders(spark, raw_dir)), "dashboard-metrics")
+    return stored(metrics.metrics_with_all(orders), "dashboard-metrics")
 
 
 def _tables(spark: SparkSession, raw_dir: str) -> tuple[DataFrame, DataFrame]:
-    reasons = metrics.cancellation_reasons(gold_orders(spark, raw_dir))
-    return _metrics(spark, raw_dir), stored(reasons, "dashboard-reasons")
+    """The monthly metrics and the cancellation reasons. The columns that both count are stored first, so that
+    the workbooks are read once."""
+    counted = gold_orders(spark, raw_dir).select(SOURCE, YEAR, MONTH, STATUS_NORMALIZED, REASON)
+    orders = stored(counted, "dashboard-orders")
+    return _metrics(orders), stored(metrics.cancellation_reasons(orders), "dashboard-reasons")
 
 
 def overview_dashboard(
@@ -67,7 +70,7 @@ def compare_dashboard(
     spark: SparkSession, raw_dir: str, source: str = ALL_SOURCES, month: Period | None = None
 ) -> DataFrame:
     """Detail and count comparisons for one source and month, and its trailing trend."""
-    m = _metrics(spark, raw_dir)
+    m = _metrics(gold_orders(spark, raw_dir))
     detail = views.period_detail_comparison(m, source, month)
     counts = views.period_count_comparison(m, source, month)
     trend = views.trailing_trend(m, source)
@@ -89,7 +92,7 @@ def sources_dashboard(
 ) -> DataFrame:
     """Scorecards, the twelve-period trend pivot and the status pivot of the selected
     sources."""
-    m = _metrics(spark, raw_dir)
+    m = _metrics(gold_orders(spark, raw_dir))
     cards = views.source_scorecard(m, sources, month)
     trend = views.source_trend_pivot(m, sources)
     status = views.status_by_source_pivot(m, sources, month)

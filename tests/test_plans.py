@@ -5,7 +5,7 @@ from __future__ import annotations
 from lake_fixture import small_lake
 
 from orderlake.operators import history, layers
-from orderlake.plans import analytics, quality
+from orderlake.plans import analytics, dashboard, quality
 from orderlake.plans.medallion import LakePaths, refresh
 from orderlake.sources.lake import parquet_lake_scan
 from orderlake.sources.raw import RawLake
@@ -71,3 +71,18 @@ def test_late_orders_are_counted_before_their_arrival_is_joined(spark, sf001):
     (steps,) = _above(_plan(quality.late_orders_report(spark, sf001)), "order_ref")
     joins = [k for k, step in enumerate(steps) if "Join" in step]
     assert any("Aggregate" in step and "count(1)" in step for step in steps[joins[0] : joins[-1]])
+
+
+def _written_plans(monkeypatch, module, *writers: str) -> list[str]:
+    """The plans of all tables that `module` will write with these functions."""
+    plans = []
+    for name in writers:
+        write = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda df, *args, write=write, **named: plans.append(_plan(df)) or write(df, *args, **named))
+    return plans
+
+
+def test_dashboard_reads_the_workbooks_once(spark, sf001, monkeypatch):
+    plans = _written_plans(monkeypatch, dashboard, "stored")
+    dashboard.overview_dashboard(spark, sf001)
+    assert sum("date_serial" in plan for plan in plans) == 1
