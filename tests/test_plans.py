@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from lake_fixture import small_lake
 
 from orderlake.operators import history, layers
-from orderlake.plans import analytics, dashboard, quality
+from orderlake.plans import analytics, dashboard, quality, simple
 from orderlake.plans.medallion import LakePaths, refresh
 from orderlake.sources.lake import parquet_lake_scan
 from orderlake.sources.raw import RawLake
@@ -82,7 +83,15 @@ def _written_plans(monkeypatch, module, *writers: str) -> list[str]:
     return plans
 
 
-def test_dashboard_reads_the_workbooks_once(spark, sf001, monkeypatch):
+@pytest.mark.parametrize("view", [dashboard.overview_dashboard, dashboard.dashboard_json_export])
+def test_dashboard_reads_the_workbooks_once(spark, sf001, monkeypatch, view):
     plans = _written_plans(monkeypatch, dashboard, "stored")
-    dashboard.overview_dashboard(spark, sf001)
+    view(spark, sf001)
     assert sum("date_serial" in plan for plan in plans) == 1
+
+
+def test_simple_run_writes_reports_and_orders_from_stored_rows(spark, scratch, monkeypatch):
+    plans = _written_plans(monkeypatch, simple, "flat_write", "partitioned_parquet_write")
+    lake = small_lake(spark)
+    simple.run_simple(lake, simple.folder_assignments(lake), f"{scratch}/orders")
+    assert len(plans) == 4 and not any("date_serial" in plan for plan in plans)
